@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from teleflow.plans import call_windows
+from teleflow.plans import call_reports, call_routes, call_windows, ingest, queue_jobs, words
 
 JOBS = {
     "tumbling_success_stats": call_windows.tumbling_success_stats,
@@ -13,4 +13,37 @@ JOBS = {
     "global_call_windows": call_windows.global_call_windows,
     "longest_call_per_window": call_windows.longest_call_per_window,
     "named_longest_calls": call_windows.named_longest_calls,
+    "station_hourly_summary": call_reports.station_hourly_summary,
+    "top_callers_per_hour": call_reports.top_callers_per_hour,
+    "approx_distinct_callers_per_hour": call_reports.approx_distinct_callers_per_hour,
+    "approx_success_duration_quantiles": call_reports.approx_success_duration_quantiles,
+    "call_type_profile": call_reports.call_type_profile,
+    "directory_conflicts": call_reports.directory_conflicts,
+    "calls_per_station": call_reports.calls_per_station,
+    "sql_success_duration_per_station": call_reports.sql_success_duration_per_station,
+    "split_success_routes": call_routes.split_success_routes,
+    "side_output_non_success": call_routes.side_output_non_success,
+    "calls_keyed_by_caller": call_routes.calls_keyed_by_caller,
+    "success_call_spans": call_routes.success_call_spans,
+    "call_name_lookup": call_routes.call_name_lookup,
+    "connect_calls_and_logins": call_routes.connect_calls_and_logins,
+    "append_success_stream": call_routes.append_success_stream,
+    "call_table_schema": call_routes.call_table_schema,
+    "batch_word_count": words.batch_word_count,
+    "line_tokens": words.line_tokens,
+    "table_function_word_count": words.table_function_word_count,
+    "running_word_count": words.running_word_count,
+    "approx_top_words": words.approx_top_words,
+    "word_counts_to_queue": words.word_counts_to_queue,
+    "uppercase_lines_to_queue": words.uppercase_lines_to_queue,
+    "lines_to_list_store": words.lines_to_list_store,
+    "ingest_call_lines": ingest.ingest_call_lines,
+    "csv_call_table": ingest.csv_call_table,
+    "union_call_feeds": ingest.union_call_feeds,
+    "queue_values_suffixed": queue_jobs.queue_values_suffixed,
+    "queue_key_value_text": queue_jobs.queue_key_value_text,
+    "queue_key_value_map": queue_jobs.queue_key_value_map,
+    "queue_key_value_pairs": queue_jobs.queue_key_value_pairs,
+    "queue_text_word_count": queue_jobs.queue_text_word_count,
+    "queue_call_ingest": queue_jobs.queue_call_ingest,
 }
