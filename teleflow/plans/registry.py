@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from teleflow.plans import call_reports, call_routes, call_windows, ingest, queue_jobs, words
+from teleflow.plans import arrival, behaviour, call_reports, call_routes, call_windows, ingest, queue_jobs, words
 
 JOBS = {
     "tumbling_success_stats": call_windows.tumbling_success_stats,
@@ -46,4 +46,18 @@ JOBS = {
     "queue_key_value_pairs": queue_jobs.queue_key_value_pairs,
     "queue_text_word_count": queue_jobs.queue_text_word_count,
     "queue_call_ingest": queue_jobs.queue_call_ingest,
+    "watermark_trace": arrival.watermark_trace,
+    "bounded_watermark_trace": arrival.bounded_watermark_trace,
+    "late_tolerant_window_counts": arrival.late_tolerant_window_counts,
+    "late_calls_side_output": arrival.late_calls_side_output,
+    "stream_tumbling_success_stats": arrival.stream_tumbling_success_stats,
+    "stream_sliding_success_duration": arrival.stream_sliding_success_duration,
+    "stream_longest_call_per_window": arrival.stream_longest_call_per_window,
+    "running_success_duration": arrival.running_success_duration,
+    "calls_per_station_changelog": arrival.calls_per_station_changelog,
+    "caller_intervals": arrival.caller_intervals,
+    "caller_intervals_since_previous": arrival.caller_intervals_since_previous,
+    "callee_failure_alerts": behaviour.callee_failure_alerts,
+    "login_failure_bursts": behaviour.login_failure_bursts,
+    "stream_login_failure_bursts": behaviour.stream_login_failure_bursts,
 }
