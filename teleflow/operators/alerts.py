@@ -16,9 +16,9 @@ failures split into independent *bursts* (consecutive failures less than
 ``delay`` apart). Within a burst the armed timers form a greedy chain (the
 next one is armed by the first failure at or after the previous due time),
 and only the chain's last timer can be cancelled, by the row that follows the
-burst. Bursts shorter than ``delay`` arm exactly one timer and are resolved
-with DataFrame aggregates; only longer bursts are walked, in a vectorised
-pandas function that sees one burst at a time.
+burst. Bursts are found with the chunked neighbour and running-sum operators
+of :mod:`teleflow.operators.sequence`; each burst is then folded in the JVM
+with ``aggregate`` over its sorted failure times.
 
 A redelivered copy of a row (same key, time and seq) never changes a timer:
 the first copy already fired, armed or cancelled it. Copies are dropped up
@@ -27,36 +27,26 @@ front, which also makes the (time, seq) order unique.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teleflow.operators.sequence import running_aggregate, with_neighbors
+from teleflow.operators.sequence import (
+    DEFAULT_ROWS_PER_CHUNK, chunk_width, running_aggregate, with_neighbors,
+)
 
-ALERT_SCHEMA = "key string, alert_time bigint, fail_time bigint"
 
+def _armed_chain(times, delay: int):
+    """Greedy chain over sorted failure times: a time at or after the
+    previous due time arms the next timer."""
+    start = F.struct(F.lit(None).cast("bigint").alias("due"),
+                     F.array().cast("array<bigint>").alias("armed"))
 
-def _walk_burst(pdf: pd.DataFrame, delay: int) -> pd.DataFrame:
-    """Fire times of one burst: the greedy chain of armed timers; the last
-    one fires unless the row after the burst cancels it first."""
-    pdf = pdf.sort_values(["t", "seq"])
-    times = pdf["t"].to_numpy(dtype=np.int64)
-    armed = []
-    i = 0
-    while i < len(times):
-        armed.append(int(times[i]))
-        i = int(np.searchsorted(times, times[i] + delay, side="left"))
-    tail = pdf.iloc[-1]
-    last_due = armed[-1] + delay
-    cancelled = bool(tail["has_next"]) and not bool(tail["next_is_fail"]) and int(tail["next_t"]) < last_due
-    if cancelled:
-        armed = armed[:-1]
-    key = pdf["key"].iloc[0]
-    # Typed columns: an empty result must still carry the output dtypes.
-    return pd.DataFrame({"key": pd.Series([key] * len(armed), dtype=object),
-                         "alert_time": pd.Series([a + delay for a in armed], dtype="int64"),
-                         "fail_time": pd.Series(armed, dtype="int64")})
+    def step(acc, t):
+        arms = acc["due"].isNull() | (t >= acc["due"])
+        return F.struct(F.when(arms, t + F.lit(delay)).otherwise(acc["due"]).alias("due"),
+                        F.when(arms, F.array_append(acc["armed"], t)).otherwise(acc["armed"]).alias("armed"))
+
+    return F.aggregate(times, start, step)["armed"]
 
 
 def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
@@ -65,30 +55,29 @@ def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
     """One row per fired alert: ``key``, ``alert_time`` (due time) and
     ``fail_time`` (the failure that armed it). Rows with a null key are
     ignored."""
-    rows = (events.filter(F.col(key).isNotNull())
+    keyed = events.filter(F.col(key).isNotNull())
+    width = chunk_width(keyed, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    rows = (keyed
             .select(F.col(key).alias("key"), F.col(time_col).alias("t"), F.col(order).alias("seq"),
                     F.col(type_col).eqNullSafe(F.lit(fail_value)).alias("is_fail"))
             .dropDuplicates(["key", "t", "seq"]))
     n = with_neighbors(rows, ["key"], ["t", "seq"], ["t", "is_fail"], previous=True,
-                       following=True, rows_per_chunk=rows_per_chunk)
+                       following=True, width=width)
     fails = n.filter(F.col("is_fail")).withColumn(
         "_start", (~F.col("has_prev") | ~F.col("prev_is_fail")
                    | (F.col("t") - F.col("prev_t") >= F.lit(delay_ms))).cast("int"))
     fails = running_aggregate(fails, ["key"], ["t", "seq"], "_start", "sum", "burst",
-                              rows_per_chunk=rows_per_chunk)
+                              width=width)
     after = F.struct(F.col("has_next"), F.coalesce(F.col("next_is_fail"), F.lit(False)).alias("next_is_fail"),
                      F.col("next_t"))
     bursts = fails.groupBy("key", "burst").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"),
+        F.array_sort(F.collect_list("t")).alias("times"),
         F.max_by(after, F.struct("t", "seq")).alias("after"))
-    short = bursts.filter(F.col("last_t") - F.col("first_t") < F.lit(delay_ms))
-    due = F.col("first_t") + F.lit(delay_ms)
-    fired = (~F.col("after.has_next") | F.col("after.next_is_fail") | (F.col("after.next_t") >= due))
-    short_alerts = short.filter(fired).select("key", due.alias("alert_time"), F.col("first_t").alias("fail_time"))
-    long_ids = bursts.filter(F.col("last_t") - F.col("first_t") >= F.lit(delay_ms)).select("key", "burst")
-    long_rows = fails.join(long_ids, ["key", "burst"], "left_semi").select(
-        "key", "burst", "t", "seq", "has_next",
-        F.coalesce(F.col("next_is_fail"), F.lit(False)).alias("next_is_fail"), "next_t")
-    long_alerts = long_rows.groupBy("key", "burst").applyInPandas(
-        lambda pdf: _walk_burst(pdf, delay_ms), ALERT_SCHEMA)
-    return short_alerts.unionByName(long_alerts).withColumnRenamed("key", key)
+    chains = bursts.select("key", "after", _armed_chain(F.col("times"), delay_ms).alias("armed"))
+    armed = chains.select("key", "after", F.size("armed").alias("n"),
+                          F.posexplode("armed").alias("i", "fail_time"))
+    due = F.col("fail_time") + F.lit(delay_ms)
+    is_last = F.col("i") == F.col("n") - 1
+    cancelled = (is_last & F.col("after.has_next") & ~F.col("after.next_is_fail")
+                 & (F.col("after.next_t") < due))
+    return armed.filter(~cancelled).select(F.col("key").alias(key), due.alias("alert_time"), "fail_time")

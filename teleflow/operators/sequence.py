@@ -20,7 +20,10 @@ Chunk boundaries come from a rule, not from the data's content: the width of
 the order range per chunk is chosen so that the whole table has about
 ``rows_per_chunk`` rows per chunk on average (one small aggregate job reads
 the column's minimum, maximum and count). Any monotone chunking gives the same
-results; the width only bounds the work per task.
+results; the width only bounds the work per task. When the whole input holds
+no more than ``rows_per_chunk`` rows it is one chunk, and the operators use a
+plain window over the key instead, which gives the same result with less
+work; a width of :data:`SINGLE_CHUNK` asks for that path directly.
 """
 
 from __future__ import annotations
@@ -31,15 +34,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+SINGLE_CHUNK = 0
 CHUNK = "_chunk"
 
 
 def chunk_width(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int:
-    """Width of ``column`` ranges that hold about ``rows_per_chunk`` rows."""
+    """Width of ``column`` ranges that hold about ``rows_per_chunk`` rows, or
+    :data:`SINGLE_CHUNK` when all rows fit in one chunk."""
     stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
                    F.count(F.col(column)).alias("n")).first()
-    if stats is None or not stats["n"]:
-        return 1
+    if stats is None or not stats["n"] or int(stats["n"]) <= rows_per_chunk:
+        return SINGLE_CHUNK
     span = int(stats["hi"]) - int(stats["lo"]) + 1
     return max(1, -(-span * rows_per_chunk // int(stats["n"])))
 
@@ -71,6 +76,13 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     width = _resolve_width(df, order, width, rows_per_chunk)
     v = F.col(value) if isinstance(value, str) else value
     part, merge = _PART[how], _MERGE[how]
+    if width == SINGLE_CHUNK:
+        rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, 0 if inclusive else -1)
+        total = part(v).over(rows)
+        if how in ("sum", "count"):
+            total = F.coalesce(total, F.lit(0))
+        return df.withColumn(out, total)
     chunk_key = [*keys, CHUNK]
     d = with_chunk(df, order[0], width)
     per_chunk = d.groupBy(*chunk_key).agg(part(v).alias("_part"))
@@ -98,6 +110,8 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     (``first_<c>``) and ``is_first`` for that row.
     """
     width = _resolve_width(df, order, width, rows_per_chunk)
+    if width == SINGLE_CHUNK:
+        return _neighbors_one_chunk(df, keys, order, columns, previous, following, first)
     chunk_key = [*keys, CHUNK]
     d = with_chunk(df, order[0], width)
     row = F.struct(*[F.col(c) for c in columns])
@@ -139,6 +153,30 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.drop(CHUNK, "_prev_tail", "_next_head", "_key_head")
 
 
+def _neighbors_one_chunk(df, keys, order, columns, previous, following, first):
+    w = Window.partitionBy(*keys).orderBy(*order)
+    new_cols: dict[str, Column] = {}
+    if previous or first:
+        new_cols["has_prev"] = F.row_number().over(w) > 1
+    if previous:
+        for c in columns:
+            new_cols[f"prev_{c}"] = F.lag(c).over(w)
+    if following:
+        new_cols["has_next"] = F.lead(F.lit(1)).over(w).isNotNull()
+        for c in columns:
+            new_cols[f"next_{c}"] = F.lead(c).over(w)
+    if first:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        for c in columns:
+            new_cols[f"first_{c}"] = F.first(c).over(whole)
+    out = df.withColumns(new_cols)
+    if first:
+        out = out.withColumn("is_first", ~F.col("has_prev"))
+        if not previous:
+            out = out.drop("has_prev")
+    return out
+
+
 def running_count_desc_position(df: DataFrame, order: str, out: str = "position",
                                 width: int | None = None,
                                 rows_per_chunk: int | None = None) -> DataFrame:
