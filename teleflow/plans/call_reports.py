@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from teleflow.functions.times import floor_to
 from teleflow.operators import aggregates as agg
+from teleflow.operators.anomaly import fit_failure_model, score_failure_windows, station_windows
 from teleflow.operators.lookup import directory_conflicts as conflicts
 from teleflow.operators.routing import VALID_CALL_TYPES, successes
 from teleflow.operators.tables import register_call_table
@@ -73,3 +74,13 @@ def sql_success_duration_per_station(spark: SparkSession, folder: str,
         FROM {view}
         WHERE call_type = 'success'
         GROUP BY sid""")
+
+
+def failure_anomaly_model(spark: SparkSession, folder: str, window_ms: int = 300_000,
+                          z_threshold: float = 4.0) -> DataFrame:
+    """Learn each station's usual failure share per hour of day and score every
+    5-minute station window against it; ``flagged`` marks windows whose
+    failures stand far above the usual share."""
+    windows = station_windows(read_table(spark, folder, "call_records"), window_ms)
+    model = fit_failure_model(windows)
+    return score_failure_windows(windows, model, z_threshold)

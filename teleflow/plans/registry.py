@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from teleflow.plans import arrival, behaviour, call_reports, call_routes, call_windows, ingest, queue_jobs, words
+from teleflow.plans import arrival, behaviour, processing_time, call_reports, call_routes, call_windows, ingest, queue_jobs, words
 
 JOBS = {
     "tumbling_success_stats": call_windows.tumbling_success_stats,
@@ -60,4 +60,10 @@ JOBS = {
     "callee_failure_alerts": behaviour.callee_failure_alerts,
     "login_failure_bursts": behaviour.login_failure_bursts,
     "stream_login_failure_bursts": behaviour.stream_login_failure_bursts,
+    "processing_time_station_counts": processing_time.processing_time_station_counts,
+    "processing_time_sliding_counts": processing_time.processing_time_sliding_counts,
+    "processing_time_window_process": processing_time.processing_time_window_process,
+    "processing_time_global_window": processing_time.processing_time_global_window,
+    "processing_time_failure_alerts": processing_time.processing_time_failure_alerts,
+    "failure_anomaly_model": call_reports.failure_anomaly_model,
 }
