@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from teleflow.plans import arrival, behaviour, processing_time, call_reports, call_routes, call_windows, ingest, queue_jobs, words
+from teleflow.plans import arrival, behaviour, processing_time, sinks, call_reports, call_routes, call_windows, ingest, queue_jobs, words
 
 JOBS = {
     "tumbling_success_stats": call_windows.tumbling_success_stats,
@@ -66,4 +66,6 @@ JOBS = {
     "processing_time_global_window": processing_time.processing_time_global_window,
     "processing_time_failure_alerts": processing_time.processing_time_failure_alerts,
     "failure_anomaly_model": call_reports.failure_anomaly_model,
+    "calls_to_rolling_files": sinks.calls_to_rolling_files,
+    "calls_to_database_table": sinks.calls_to_database_table,
 }
