@@ -68,4 +68,7 @@ JOBS = {
     "failure_anomaly_model": call_reports.failure_anomaly_model,
     "calls_to_rolling_files": sinks.calls_to_rolling_files,
     "calls_to_database_table": sinks.calls_to_database_table,
+    "ingest_quarantine": ingest.ingest_quarantine,
+    "csv_skipped_lines": ingest.csv_skipped_lines,
+    "queue_call_quarantine": queue_jobs.queue_call_quarantine,
 }

@@ -75,3 +75,10 @@ def list_after_pushes(lines: DataFrame, list_key: str = LIST_KEY, order: str = "
 def lines_to_list_store(spark: SparkSession, folder: str) -> DataFrame:
     """Final content of list ``l_words`` after every line is pushed on its head."""
     return list_after_pushes(read_table(spark, folder, "text_lines"))
+
+
+def word_count_update_records(occurrences: DataFrame, topic: str = "kafkaKV") -> DataFrame:
+    """One queue record per word occurrence: key the word, value its running
+    count as decimal text (the records the streaming job publishes, in
+    order per word)."""
+    return as_queue_records(occurrences, topic, F.col("count").cast("string"), F.col("word"))
