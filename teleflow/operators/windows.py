@@ -20,26 +20,30 @@ from pyspark.sql import functions as F
 from teleflow.functions.times import floor_to
 
 
-def window_starts(time_col: str, size_ms: int, slide_ms: int | None = None) -> Column:
-    """Array of the starts of all windows holding the row's time."""
-    slide = slide_ms or size_ms
+def window_start_candidates(time_col: str, size_ms: int, slide_ms: int) -> Column:
+    """Array of the starts of the ``ceil(size / slide)`` latest windows that
+    begin at or before the row's time. When ``size`` is a multiple of
+    ``slide`` every one of them holds the row; otherwise the oldest may not."""
     t = F.col(time_col)
-    last = floor_to(t, slide)
-    n = max(1, math.ceil(size_ms / slide))
-    if n == 1 and slide == size_ms:
-        return F.array(last)
-    candidates = F.array(*[last - F.lit(i * slide) for i in range(n)])
-    return F.filter(candidates, lambda s: s + F.lit(size_ms) > t)
+    last = floor_to(t, slide_ms)
+    n = max(1, math.ceil(size_ms / slide_ms))
+    return F.array(*[last - F.lit(i * slide_ms) for i in range(n)])
 
 
 def with_windows(df: DataFrame, time_col: str, size_ms: int, slide_ms: int | None = None,
                  start: str = "window_start", end: str = "window_end") -> DataFrame:
-    """One row per (input row, window holding it), with window bound columns."""
+    """One row per (input row, window holding it), with window bound columns.
+
+    The candidate starts are exploded and, only when needed, filtered with a
+    plain predicate, so the whole step stays in generated code.
+    """
     slide = slide_ms or size_ms
     if slide == size_ms:
         out = df.withColumn(start, floor_to(F.col(time_col), size_ms))
     else:
-        out = df.withColumn(start, F.explode(window_starts(time_col, size_ms, slide)))
+        out = df.withColumn(start, F.explode(window_start_candidates(time_col, size_ms, slide)))
+        if size_ms % slide != 0:
+            out = out.filter(F.col(start) + F.lit(size_ms) > F.col(time_col))
     return out.withColumn(end, F.col(start) + F.lit(size_ms))
 
 
