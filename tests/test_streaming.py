@@ -212,3 +212,42 @@ def test_push_lines_keeps_every_line(spark, sf_small, scratch):
     with open(log, encoding="utf-8") as f:
         pushed = [line.rstrip("\n").split("\t", 1)[1] for line in f]
     assert sorted(pushed) == sorted(r.value for r in lines.collect())
+
+
+def test_stream_late_tolerant_counts_equal_batch(spark, sf_small, scratch):
+    from teleflow.operators import lateness as L
+    from teleflow.operators.routing import successes
+    from teleflow.streaming.enrich import late_tolerant_totals, start_late_tolerant_counts
+    rows = sorted_rows(spark, sf_small, "call_records", ["seq"])
+    land(rows, CALL_SCHEMA, os.path.join(scratch, "in"), 4)
+    stream = landed_files(spark, os.path.join(scratch, "in"), CALL_SCHEMA, max_files_per_trigger=1)
+    out, late, state = (os.path.join(scratch, n) for n in ("counts", "late", "state"))
+    run_to_end(start_late_tolerant_counts(stream, out, late, state, os.path.join(scratch, "ck")))
+    calls = read_table(spark, sf_small, "call_records")
+    ok = successes(L.with_arrival_watermark(calls, "call_time", 2000))
+    expected = L.late_tolerant_counts(ok, ["sid"], "call_time", 10000, 5000, 5000)
+    assert_same_rows(late_tolerant_totals(spark, out).collect(), expected.collect())
+    expected_late = L.too_late_rows(ok, "call_time", 10000, 5000, 5000).drop("wm")
+    assert_same_rows(spark.read.parquet(late).drop("batch_id").collect(), expected_late.collect())
+
+
+def test_stream_lookup_sees_directory_changes(spark, scratch):
+    from teleflow.streaming.enrich import read_directory_jdbc, start_named_calls
+    url = f"jdbc:derby:{scratch}/dir;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    # Invented directory entries.
+    spark.createDataFrame([("c1", "Ann"), ("c1", "Zed"), ("n2", "Bo")], "phone_number string, name string") \
+        .write.jdbc(url, "t_phone", mode="overwrite", properties=props)
+    rows = [(i, "s", f"c{i % 3}", f"n{i % 3}", "success", 1000 * i, 1) for i in range(6)]
+    land(rows[:3], CALL_SCHEMA, os.path.join(scratch, "in"), 1)
+    load = lambda: read_directory_jdbc(spark, f"jdbc:derby:{scratch}/dir", "t_phone", props)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    stream = lambda: landed_files(spark, os.path.join(scratch, "in"), CALL_SCHEMA)
+    run_to_end(start_named_calls(stream(), load, out, ck))
+    spark.createDataFrame([("c2", "Cy")], "phone_number string, name string") \
+        .write.jdbc(url, "t_phone", mode="append", properties=props)
+    land(rows[3:], CALL_SCHEMA, os.path.join(scratch, "in"), 1, start=1)
+    run_to_end(start_named_calls(stream(), load, out, ck))
+    got = {r.seq: (r.call_out, r.call_in) for r in spark.read.parquet(out).collect()}
+    assert got[1] == ("Ann", "n1") and got[2] == ("c2", "Bo")
+    assert got[4] == ("Ann", "n1") and got[5] == ("Cy", "Bo")
