@@ -17,8 +17,10 @@ failures split into independent *bursts* (consecutive failures less than
 next one is armed by the first failure at or after the previous due time),
 and only the chain's last timer can be cancelled, by the row that follows the
 burst. Bursts are found with the chunked neighbour and running-sum operators
-of :mod:`teleflow.operators.sequence`; each burst is then folded in the JVM
-with ``aggregate`` over its sorted failure times.
+of :mod:`teleflow.operators.sequence`. The failures are then hash-partitioned
+by (key, burst), sorted within each partition, and walked once in arrival
+order by a pandas function that carries a single pending timer from one Arrow
+batch to the next, so a burst is streamed through, never gathered.
 
 A redelivered copy of a row (same key, time and seq) never changes a timer:
 the first copy already fired, armed or cancelled it. Copies are dropped up
@@ -27,6 +29,7 @@ front, which also makes the (time, seq) order unique.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +38,52 @@ from teleflow.operators.sequence import (
 )
 
 
-def _armed_chain(times, delay: int):
-    """Greedy chain over sorted failure times: a time at or after the
-    previous due time arms the next timer."""
-    start = F.struct(F.lit(None).cast("bigint").alias("due"),
-                     F.array().cast("array<bigint>").alias("armed"))
+ALERT_SCHEMA = "key string, alert_time bigint, fail_time bigint"
 
-    def step(acc, t):
-        arms = acc["due"].isNull() | (t >= acc["due"])
-        return F.struct(F.when(arms, t + F.lit(delay)).otherwise(acc["due"]).alias("due"),
-                        F.when(arms, F.array_append(acc["armed"], t)).otherwise(acc["armed"]).alias("armed"))
 
-    return F.aggregate(times, start, step)["armed"]
+def _fold_sorted_bursts(batches, delay: int):
+    """Walk failures sorted by (key, burst, time, seq), carrying one pending
+    timer across Arrow batches; no burst is ever held in memory."""
+    current = None          # (key, burst) being walked
+    armed = due = None      # the pending timer
+    after = None            # what follows the burst's last failure so far
+    out_keys: list = []
+    out_alerts: list = []
+    out_fails: list = []
+
+    def close():
+        has_next, next_is_fail, next_t = after
+        if not has_next or next_is_fail or next_t >= due:
+            out_keys.append(current[0])
+            out_alerts.append(due)
+            out_fails.append(armed)
+
+    for pdf in batches:
+        cols = [pdf[c].tolist() for c in ("key", "burst", "t", "has_next", "next_is_fail", "next_t")]
+        for key, burst, t, has_next, next_is_fail, next_t in zip(*cols):
+            if (key, burst) != current:
+                if current is not None:
+                    close()
+                current, armed, due = (key, burst), t, t + delay
+            elif t >= due:
+                out_keys.append(key)
+                out_alerts.append(due)
+                out_fails.append(armed)
+                armed, due = t, t + delay
+            after = (bool(has_next), bool(next_is_fail), next_t)
+        if out_keys:
+            yield _alerts_frame(out_keys, out_alerts, out_fails)
+            out_keys, out_alerts, out_fails = [], [], []
+    if current is not None:
+        close()
+    yield _alerts_frame(out_keys, out_alerts, out_fails)
+
+
+def _alerts_frame(keys, alerts, fails) -> pd.DataFrame:
+    # Typed columns: an empty result must still carry the output dtypes.
+    return pd.DataFrame({"key": pd.Series(keys, dtype=object),
+                         "alert_time": pd.Series(alerts, dtype="int64"),
+                         "fail_time": pd.Series(fails, dtype="int64")})
 
 
 def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
@@ -68,16 +105,9 @@ def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
                    | (F.col("t") - F.col("prev_t") >= F.lit(delay_ms))).cast("int"))
     fails = running_aggregate(fails, ["key"], ["t", "seq"], "_start", "sum", "burst",
                               width=width)
-    after = F.struct(F.col("has_next"), F.coalesce(F.col("next_is_fail"), F.lit(False)).alias("next_is_fail"),
-                     F.col("next_t"))
-    bursts = fails.groupBy("key", "burst").agg(
-        F.array_sort(F.collect_list("t")).alias("times"),
-        F.max_by(after, F.struct("t", "seq")).alias("after"))
-    chains = bursts.select("key", "after", _armed_chain(F.col("times"), delay_ms).alias("armed"))
-    armed = chains.select("key", "after", F.size("armed").alias("n"),
-                          F.posexplode("armed").alias("i", "fail_time"))
-    due = F.col("fail_time") + F.lit(delay_ms)
-    is_last = F.col("i") == F.col("n") - 1
-    cancelled = (is_last & F.col("after.has_next") & ~F.col("after.next_is_fail")
-                 & (F.col("after.next_t") < due))
-    return armed.filter(~cancelled).select(F.col("key").alias(key), due.alias("alert_time"), "fail_time")
+    walk = (fails.select("key", "burst", "t", "seq", "has_next",
+                         F.coalesce(F.col("next_is_fail"), F.lit(False)).alias("next_is_fail"), "next_t")
+            .repartition("key", "burst")
+            .sortWithinPartitions("key", "burst", "t", "seq"))
+    alerts = walk.mapInPandas(lambda batches: _fold_sorted_bursts(batches, delay_ms), ALERT_SCHEMA)
+    return alerts.withColumnRenamed("key", key)
