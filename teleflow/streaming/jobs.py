@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teleflow.operators.routing import is_success
+from teleflow.operators.tables import register_call_table
 from teleflow.operators.words import words_of
 from teleflow.sources.call_lines import parse_call_lines, parsed_calls, quarantined
 
@@ -94,3 +95,34 @@ def stream_success_window_stats(calls: DataFrame, size: str = "5 seconds", slide
     return agg.filter(F.col("calls") > 0).select(
         "sid", F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"),
         "calls", "total_duration")
+
+
+def stream_sql_window_durations(spark: SparkSession, calls: DataFrame, view: str = "call_stream",
+                                size: str = "10 seconds", slide: str = "5 seconds",
+                                delay: str = "3 seconds") -> DataFrame:
+    """Successful seconds per station and sliding window, written in SQL over
+    a streaming table with an event-time column and watermark. Run in append
+    mode, each window is emitted once, when the watermark closes it. All calls
+    move the watermark; windows without a success are removed after grouping."""
+    register_call_table(calls, view, watermark_delay=delay)
+    return spark.sql(f"""
+        SELECT sid,
+               unix_millis(window.start) AS window_start,
+               unix_millis(window.end)   AS window_end,
+               sum(CASE WHEN call_type = 'success' THEN duration END) AS total_duration
+        FROM {view}
+        GROUP BY window(event_time, '{size}', '{slide}'), sid
+        HAVING count_if(call_type = 'success') > 0""")
+
+
+def stream_processing_time_counts(calls: DataFrame, keys=("sid",), size: str = "5 seconds",
+                                  slide: str | None = None) -> DataFrame:
+    """Calls per key in processing-time windows of a stream: every row is
+    stamped with its micro-batch's wall-clock time. Run in update mode to see
+    each window's count as it grows, or append mode to get each window once
+    after it ends."""
+    stamped = calls.withColumn("proc_time", F.current_timestamp()).withWatermark("proc_time", "0 seconds")
+    win = F.window("proc_time", size, slide) if slide else F.window("proc_time", size)
+    return stamped.groupBy(win.alias("w"), *keys).agg(F.count(F.lit(1)).alias("calls")).select(
+        *keys, F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"),
+        "calls")

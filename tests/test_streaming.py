@@ -251,3 +251,25 @@ def test_stream_lookup_sees_directory_changes(spark, scratch):
     got = {r.seq: (r.call_out, r.call_in) for r in spark.read.parquet(out).collect()}
     assert got[1] == ("Ann", "n1") and got[2] == ("c2", "Bo")
     assert got[4] == ("Ann", "n1") and got[5] == ("Cy", "Bo")
+
+
+def test_stream_sql_sliding_equal_batch(spark, scratch):
+    rows = invented_calls()
+    sentinel = (10**6, "zz", "x", "y", "busy", 10**12, 0)
+    land(rows + [sentinel], CALL_SCHEMA, os.path.join(scratch, "in"), 5)
+    stream = landed_files(spark, os.path.join(scratch, "in"), CALL_SCHEMA, max_files_per_trigger=1)
+    got = collect_stream(spark, jobs.stream_sql_window_durations(spark, stream, delay="0 seconds"), scratch, "s")
+    from teleflow.operators.windows import window_aggregate
+    from teleflow.operators.routing import successes
+    batch = window_aggregate(successes(spark.createDataFrame(rows, CALL_SCHEMA)), ["sid"], "call_time", 10000,
+                             [F.sum("duration").alias("total_duration")], 5000)
+    assert_same_rows(got.collect(), batch.select(*got.columns).collect())
+
+
+def test_stream_processing_time_counts(spark, scratch):
+    rows = invented_calls(90)
+    land(rows, CALL_SCHEMA, os.path.join(scratch, "in"), 3)
+    stream = landed_files(spark, os.path.join(scratch, "in"), CALL_SCHEMA, max_files_per_trigger=1)
+    got = collect_stream(spark, jobs.stream_processing_time_counts(stream), scratch, "p", mode="update")
+    latest = got.groupBy("sid", "window_start").agg(F.max("calls").alias("calls"))
+    assert latest.agg(F.sum("calls")).first()[0] == 90
