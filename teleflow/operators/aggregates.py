@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from teleflow.operators.routing import VALID_CALL_TYPES, type_is
+from teleflow.operators.routing import type_is
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
@@ -56,6 +56,7 @@ def top_k_overall(df: DataFrame, k: int, order: Sequence[Column], rank: str = "r
     """The first ``k`` rows under ``order`` with their rank. Spark keeps the
     best ``k`` rows per task and merges them, so no full sort happens."""
     top = df.orderBy(*order).limit(k)
+    # Ranking runs over the k kept rows only.
     w = Window.orderBy(*order)
     return top.withColumn(rank, F.row_number().over(w))
 
@@ -79,7 +80,3 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], column: str,
     out = df.groupBy(*keys).agg(*aggs)
     return out.select(*keys, *([count_name] if count_name else []),
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def valid_call_types() -> tuple[str, ...]:
-    return VALID_CALL_TYPES

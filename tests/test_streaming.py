@@ -6,7 +6,6 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from teleflow import schemas
