@@ -20,7 +20,9 @@ burst. Bursts are found with the chunked neighbour and running-sum operators
 of :mod:`teleflow.operators.sequence`. The failures are then hash-partitioned
 by (key, burst), sorted within each partition, and walked once in arrival
 order by a pandas function that carries a single pending timer from one Arrow
-batch to the next, so a burst is streamed through, never gathered.
+batch to the next, so a burst is streamed through, never gathered. A burst
+with more rows than one chunk is instead resolved in parallel by pointer
+doubling (:mod:`teleflow.operators.chains`).
 
 A redelivered copy of a row (same key, time and seq) never changes a timer:
 the first copy already fired, armed or cancelled it. Copies are dropped up
@@ -33,8 +35,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from teleflow.operators.chains import chain_alerts
 from teleflow.operators.sequence import (
-    DEFAULT_ROWS_PER_CHUNK, chunk_width, running_aggregate, with_neighbors,
+    DEFAULT_ROWS_PER_CHUNK, SINGLE_CHUNK, chunk_width, running_aggregate, with_neighbors,
 )
 
 
@@ -88,10 +91,12 @@ def _alerts_frame(keys, alerts, fails) -> pd.DataFrame:
 
 def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
                    fail_value: str = "fail", delay_ms: int = 5000, order: str = "seq",
-                   rows_per_chunk: int | None = None) -> DataFrame:
+                   rows_per_chunk: int | None = None, force_chains: bool = False) -> DataFrame:
     """One row per fired alert: ``key``, ``alert_time`` (due time) and
     ``fail_time`` (the failure that armed it). Rows with a null key are
-    ignored."""
+    ignored. Bursts with more rows than one chunk are resolved in parallel by
+    :func:`teleflow.operators.chains.chain_alerts` (``force_chains`` sends
+    every burst there, for testing)."""
     keyed = events.filter(F.col(key).isNotNull())
     width = chunk_width(keyed, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     rows = (keyed
@@ -105,9 +110,25 @@ def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
                    | (F.col("t") - F.col("prev_t") >= F.lit(delay_ms))).cast("int"))
     fails = running_aggregate(fails, ["key"], ["t", "seq"], "_start", "sum", "burst",
                               width=width)
-    walk = (fails.select("key", "burst", "t", "seq", "has_next",
+    fails = fails.select("key", "burst", "t", "seq", "has_next",
                          F.coalesce(F.col("next_is_fail"), F.lit(False)).alias("next_is_fail"), "next_t")
-            .repartition("key", "burst")
-            .sortWithinPartitions("key", "burst", "t", "seq"))
-    alerts = walk.mapInPandas(lambda batches: _fold_sorted_bursts(batches, delay_ms), ALERT_SCHEMA)
-    return alerts.withColumnRenamed("key", key)
+    limit = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
+    if width == SINGLE_CHUNK and not force_chains:
+        # The whole input fits in one chunk, so every burst does too.
+        return _walk(fails, delay_ms).withColumnRenamed("key", key)
+    fails = fails.checkpoint(eager=True)
+    sizes = fails.groupBy("key", "burst").agg(F.count(F.lit(1)).alias("rows"))
+    big = sizes.filter(F.col("rows") > F.lit(0 if force_chains else limit))
+    largest = big.agg(F.max("rows")).first()[0]
+    if not largest:
+        return _walk(fails, delay_ms).withColumnRenamed("key", key)
+    small = _walk(fails.join(big, ["key", "burst"], "left_anti"), delay_ms)
+    long = chain_alerts(fails.join(big, ["key", "burst"], "left_semi"), delay_ms, int(largest),
+                        rows_per_chunk)
+    return small.unionByName(long).withColumnRenamed("key", key)
+
+
+def _walk(fails: DataFrame, delay_ms: int) -> DataFrame:
+    """Bursts walked one sorted pass each (see :func:`_fold_sorted_bursts`)."""
+    walk = fails.repartition("key", "burst").sortWithinPartitions("key", "burst", "t", "seq")
+    return walk.mapInPandas(lambda batches: _fold_sorted_bursts(batches, delay_ms), ALERT_SCHEMA)

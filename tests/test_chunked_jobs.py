@@ -87,3 +87,9 @@ def test_login_pattern_small_chunks(spark, sf_medium, width):
                    *[F.col(f"step_{i + 1}.seq").alias(f"{names[i]}_seq") for i in range(3)],
                    *[F.col(f"step_{i + 1}.login_time").alias(f"{names[i]}_time") for i in range(3)])
     check(out.select(*MATCH_COLUMNS), "login_failure_bursts", sf_medium)
+
+
+def test_alerts_by_pointer_doubling(spark, sf_medium):
+    calls = read_table(spark, sf_medium, "call_records")
+    out = failure_alerts(calls, "call_in", "call_time", "call_type", rows_per_chunk=SMALL, force_chains=True)
+    check(out, "callee_failure_alerts", sf_medium)

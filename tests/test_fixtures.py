@@ -184,3 +184,19 @@ def test_window_boundaries(spark):
     df = spark.createDataFrame([("s", 30000), ("s", 31000), ("s", 32000)], "sid string, call_time bigint")
     got = {r.window_start // 1000: r.calls for r in call_counts(df, ["sid"], 5000, 3000).collect()}
     assert got[27] == 2 and got[30] == 3
+
+
+@pytest.mark.parametrize("events,expected", [
+    ([("fail", 0)], [5]),
+    ([("fail", 0), ("busy", 3)], []),
+    ([("fail", 0), ("fail", 4), ("fail", 6)], [5, 11]),
+    ([("fail", t) for t in range(0, 30)], [5, 10, 15, 20, 25, 30]),
+    ([("fail", t / 2) for t in range(0, 61)] + [("busy", 31)], [5, 10, 15, 20, 25, 30]),
+    ([("fail", t / 2) for t in range(0, 61)] + [("busy", 34.5)], [5, 10, 15, 20, 25, 30]),
+    ([("fail", t / 2) for t in range(0, 61)] + [("busy", 35)], [5, 10, 15, 20, 25, 30, 35]),
+])
+def test_alert_chains_by_pointer_doubling(spark, events, expected):
+    rows = [(i, "n", int(t * 1000), kind) for i, (kind, t) in enumerate(events)]
+    df = spark.createDataFrame(rows, "seq bigint, call_in string, call_time bigint, call_type string")
+    got = failure_alerts(df, "call_in", "call_time", "call_type", force_chains=True)
+    assert sorted(r.alert_time / 1000 for r in got.collect()) == expected
