@@ -20,10 +20,11 @@ Chunk boundaries come from a rule, not from the data's content: the width of
 the order range per chunk is chosen so that the whole table has about
 ``rows_per_chunk`` rows per chunk on average (one small aggregate job reads
 the column's minimum, maximum and count). Any monotone chunking gives the same
-results; the width only bounds the work per task. When the whole input holds
+results; the width only bounds the work per task. When a keyed input holds
 no more than ``rows_per_chunk`` rows it is one chunk, and the operators use a
 plain window over the key instead, which gives the same result with less
-work; a width of :data:`SINGLE_CHUNK` asks for that path directly.
+work; a width of :data:`SINGLE_CHUNK` asks for that path directly. Unkeyed
+inputs are always chunked, since the chunk is their only partitioning.
 """
 
 from __future__ import annotations
@@ -38,15 +39,27 @@ SINGLE_CHUNK = 0
 CHUNK = "_chunk"
 
 
-def chunk_width(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int:
-    """Width of ``column`` ranges that hold about ``rows_per_chunk`` rows, or
-    :data:`SINGLE_CHUNK` when all rows fit in one chunk."""
+def chunk_width(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                keyed: bool = True) -> int:
+    """Width of ``column`` ranges that hold about ``rows_per_chunk`` rows.
+
+    For keyed computations, :data:`SINGLE_CHUNK` is returned when all rows fit
+    in one chunk (a window per key is then enough). Unkeyed computations are
+    always chunked, into at least two chunks per core, because their only
+    partitioning is the chunk.
+    """
     stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
                    F.count(F.col(column)).alias("n")).first()
-    if stats is None or not stats["n"] or int(stats["n"]) <= rows_per_chunk:
+    n = int(stats["n"]) if stats is not None and stats["n"] else 0
+    if keyed and n <= rows_per_chunk:
         return SINGLE_CHUNK
+    if n == 0:
+        return 1
+    if not keyed:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        rows_per_chunk = min(rows_per_chunk, max(1, -(-n // (2 * cores))))
     span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, -(-span * rows_per_chunk // int(stats["n"])))
+    return max(1, -(-span * rows_per_chunk // n))
 
 
 def with_chunk(df: DataFrame, column: str, width: int) -> DataFrame:
@@ -54,10 +67,10 @@ def with_chunk(df: DataFrame, column: str, width: int) -> DataFrame:
     return df.withColumn(CHUNK, F.floor(F.col(column) / F.lit(width)))
 
 
-def _resolve_width(df, order, width, rows_per_chunk):
-    if width is not None:
+def _resolve_width(df, keys, order, width, rows_per_chunk):
+    if width is not None and not (width == SINGLE_CHUNK and not keys):
         return width
-    return chunk_width(df, order[0], rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    return chunk_width(df, order[0], rows_per_chunk or DEFAULT_ROWS_PER_CHUNK, keyed=bool(keys))
 
 
 _PART = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
@@ -73,7 +86,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     non-null value is seen. Rows equal in ``order`` are taken in some order,
     so they should be identical copies or the order should be unique.
     """
-    width = _resolve_width(df, order, width, rows_per_chunk)
+    width = _resolve_width(df, keys, order, width, rows_per_chunk)
     v = F.col(value) if isinstance(value, str) else value
     part, merge = _PART[how], _MERGE[how]
     if width == SINGLE_CHUNK:
@@ -109,7 +122,7 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``has_prev`` / ``has_next``; with ``first``, the key's first row values
     (``first_<c>``) and ``is_first`` for that row.
     """
-    width = _resolve_width(df, order, width, rows_per_chunk)
+    width = _resolve_width(df, keys, order, width, rows_per_chunk)
     if width == SINGLE_CHUNK:
         return _neighbors_one_chunk(df, keys, order, columns, previous, following, first)
     chunk_key = [*keys, CHUNK]
