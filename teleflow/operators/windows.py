@@ -78,3 +78,13 @@ def longest_first(duration: str = "duration", order: str = "seq") -> list[Column
     arrival wins ties", as a null-free struct."""
     d = F.col(duration)
     return [d.isNotNull(), F.coalesce(d, F.lit(0)), F.col(order)]
+
+
+def window_process_pandas(df: DataFrame, keys: Sequence[str], time_col: str, size_ms: int,
+                          function, schema: str, slide_ms: int | None = None) -> DataFrame:
+    """Hand all rows of each key's window to ``function(pandas.DataFrame)``,
+    which returns a pandas DataFrame matching ``schema`` (the general
+    whole-window form). One window's rows are held in memory by one task;
+    prefer :func:`window_aggregate` when the result is an aggregate."""
+    w = with_windows(df, time_col, size_ms, slide_ms)
+    return w.groupBy(*keys, "window_start", "window_end").applyInPandas(function, schema)

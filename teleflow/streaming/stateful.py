@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 INTERVAL_SCHEMA = "call_out string, seq bigint, call_time bigint, interval_ms bigint"
@@ -168,3 +169,26 @@ def stream_running_word_counts(words: DataFrame) -> DataFrame:
 
     return words.groupBy("word").applyInPandasWithState(
         step, OCCURRENCE_SCHEMA, "count bigint", "append", GroupStateTimeout.NoTimeout)
+
+
+CHANGE_SCHEMA = "sid string, version bigint, is_add boolean, number bigint"
+
+
+def stream_count_changelog(calls: DataFrame, key: str = "sid", order: str = "seq") -> DataFrame:
+    """Retract changelog of the running row count per key on a stream: one
+    operator counts and emits, keeping one count per key. A key's first row
+    adds 1; every later row retracts the old count and adds the new one."""
+    def step(k, chunks, state: GroupState):
+        pdf = _frame(chunks).sort_values(order, kind="stable")
+        seen = state.get[0] if state.exists else 0
+        rows = []
+        for i in range(len(pdf)):
+            version = seen + i + 1
+            if version > 1:
+                rows.append((k[0], version, False, version - 1))
+            rows.append((k[0], version, True, version))
+        state.update((seen + len(pdf),))
+        yield _typed(rows, {"sid": "object", "version": "int64", "is_add": "bool", "number": "int64"})
+
+    return calls.select(F.col(key).alias("sid"), order).groupBy("sid").applyInPandasWithState(
+        step, CHANGE_SCHEMA, "count bigint", "append", GroupStateTimeout.NoTimeout)

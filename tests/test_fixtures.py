@@ -200,3 +200,18 @@ def test_alert_chains_by_pointer_doubling(spark, events, expected):
     df = spark.createDataFrame(rows, "seq bigint, call_in string, call_time bigint, call_type string")
     got = failure_alerts(df, "call_in", "call_time", "call_type", force_chains=True)
     assert sorted(r.alert_time / 1000 for r in got.collect()) == expected
+
+
+def test_window_process_pandas(calls):
+    import pandas as pd
+    from teleflow.operators.windows import window_process_pandas
+
+    def describe(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"sid": [pdf["sid"].iloc[0]], "window_start": [int(pdf["window_start"].iloc[0])],
+                             "calls": [len(pdf)], "longest": [int(pdf["duration"].max())]})
+
+    got = window_process_pandas(calls, ["sid"], "call_time", 5000, describe,
+                                "sid string, window_start bigint, calls long, longest long")
+    native = call_counts(calls, ["sid"], 5000)
+    assert sorted((r.sid, r.window_start, r.calls) for r in got.collect()) == \
+        sorted((r.sid, r.window_start, r.calls) for r in native.collect())

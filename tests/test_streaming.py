@@ -272,3 +272,28 @@ def test_stream_processing_time_counts(spark, scratch):
     got = collect_stream(spark, jobs.stream_processing_time_counts(stream), scratch, "p", mode="update")
     latest = got.groupBy("sid", "window_start").agg(F.max("calls").alias("calls"))
     assert latest.agg(F.sum("calls")).first()[0] == 90
+
+
+def test_stream_changelog_equal_batch(spark, sf_small, scratch):
+    from teleflow.operators.changelog import retract_changelog_of_counts
+    rows = sorted_rows(spark, sf_small, "call_records", ["seq"])
+    land(rows, CALL_SCHEMA, os.path.join(scratch, "in"), 4)
+    stream = landed_files(spark, os.path.join(scratch, "in"), CALL_SCHEMA, max_files_per_trigger=1)
+    got = collect_stream(spark, stateful.stream_count_changelog(stream), scratch, "c")
+    batch = retract_changelog_of_counts(read_table(spark, sf_small, "call_records"), ["sid"], ["seq"])
+    assert_same_rows(got.collect(), batch.collect())
+
+
+def test_table_function_on_a_stream(spark, sf_small, scratch):
+    from teleflow.operators.words import register_split_words
+    rows = sorted_rows(spark, sf_small, "text_lines", ["line_id"])
+    land(rows, schemas.TEXT_LINES, os.path.join(scratch, "in"), 3)
+    landed_files(spark, os.path.join(scratch, "in"), schemas.TEXT_LINES,
+                 max_files_per_trigger=1).createOrReplaceTempView("line_stream")
+    fn = register_split_words(spark)
+    counts = spark.sql(f"SELECT t.word, sum(t.one) AS cnt FROM line_stream, LATERAL {fn}(line_stream.value) t "
+                       "GROUP BY t.word")
+    got = collect_stream(spark, counts, scratch, "u", mode="update")
+    final = got.groupBy("word").agg(F.max("cnt").alias("cnt"))
+    expected = count_words(read_table(spark, sf_small, "text_lines"), out="cnt")
+    assert_same_rows(final.collect(), expected.collect())
