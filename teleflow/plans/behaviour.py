@@ -9,6 +9,7 @@ from teleflow.operators.alerts import failure_alerts
 from teleflow.operators.lateness import with_arrival_watermark
 from teleflow.operators.patterns import adjacent_matches
 from teleflow.operators.routing import type_is
+from teleflow.operators.sequence import chunk_width
 from teleflow.sources.tables import read_table
 
 MATCH_COLUMNS = ["id", "user_name", "first_seq", "second_seq", "third_seq",
@@ -22,12 +23,14 @@ def callee_failure_alerts(spark: SparkSession, folder: str, delay_ms: int = 5000
     return failure_alerts(calls, "call_in", "call_time", "call_type", "fail", delay_ms)
 
 
-def failed_login_bursts(logins: DataFrame, n: int = 3, within_s: int = 10) -> DataFrame:
+def failed_login_bursts(logins: DataFrame, n: int = 3, within_s: int = 10,
+                        width: int | None = None) -> DataFrame:
     """``n`` adjacent failed logins of one user, the last less than
-    ``within_s`` seconds after the first; overlapping matches all count."""
+    ``within_s`` seconds after the first; overlapping matches all count.
+    ``width`` is the time-chunk width (derived from the rows when omitted)."""
     steps = [type_is("fail", "event_type")] * n
     m = adjacent_matches(logins, "id", "login_time", "seq", steps, within_s,
-                         ["seq", "user_name", "login_time"])
+                         ["seq", "user_name", "login_time"], width=width)
     names = ["first", "second", "third"]
     return m.select(
         "id", F.col("step_1.user_name").alias("user_name"),
@@ -44,6 +47,9 @@ def stream_login_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The same pattern as a stream sees it with a zero-delay watermark:
     events older than the newest earlier arrival are late and ignored."""
     logins = read_table(spark, folder, "login_events")
+    # Chunk widths come from the table itself (the kept rows are a subset),
+    # so the watermark is not computed a second time just to size chunks.
+    width = chunk_width(logins, "login_time")
     stamped = with_arrival_watermark(logins, "login_time", 0)
     kept = stamped.filter(F.col("wm").isNull() | (F.col("login_time") >= F.col("wm"))).drop("wm")
-    return failed_login_bursts(kept).select(*MATCH_COLUMNS)
+    return failed_login_bursts(kept, width=width).select(*MATCH_COLUMNS)
