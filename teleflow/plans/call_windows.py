@@ -90,6 +90,8 @@ def longest_calls(calls: DataFrame, size_ms: int = 10000, slide_ms: int = 5000)
 
 
 def longest_call_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest successful call per station in 10-second windows every 5
+    seconds, with the winner's call details; the later arrival wins ties."""
     return longest_calls(read_table(spark, folder, "call_records"))
 
 

@@ -20,18 +20,22 @@ def _topic(spark, folder, topic):
 
 
 def queue_values_suffixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of topic ``text-in`` as UTF-8 text with ``---first`` appended."""
     return Q.values_suffixed(_topic(spark, folder, TEXT_TOPIC))
 
 
 def queue_key_value_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of ``text-in`` as ``key:value`` text, plain and suffixed."""
     return Q.key_value_text(_topic(spark, folder, TEXT_TOPIC))
 
 
 def queue_key_value_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of ``text-in`` as one-entry maps from key text to value text."""
     return Q.key_value_map(_topic(spark, folder, TEXT_TOPIC))
 
 
 def queue_key_value_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of ``text-in`` as (key text, value text) pairs."""
     return Q.key_value_pairs(_topic(spark, folder, TEXT_TOPIC))
 
 
