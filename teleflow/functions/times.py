@@ -25,13 +25,10 @@ def epoch_ms_to_timestamp(ms) -> Column:
 
 
 def format_epoch_ms(ms, pattern: str = "yyyy-MM-dd HH:mm:ss", zone: str = "UTC") -> Column:
-    """Render epoch milliseconds as wall-clock text in ``zone``.
-
-    The session time zone must be UTC (see :mod:`teleflow.session`); the
-    instant is shifted to ``zone`` before formatting. Fractions are dropped,
-    not rounded, unless the pattern asks for them.
+    """Render epoch milliseconds as wall-clock text in ``zone``, whatever the
+    session time zone: the instant is shifted to ``zone`` and the session's
+    own offset (``current_timezone()``) is taken back out before formatting.
+    Fractions are dropped, not rounded, unless the pattern asks for them.
     """
-    ts = F.timestamp_millis(_col(ms))
-    if zone != "UTC":
-        ts = F.from_utc_timestamp(ts, zone)
-    return F.date_format(ts, pattern)
+    ts = F.from_utc_timestamp(F.timestamp_millis(_col(ms)), zone)
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)

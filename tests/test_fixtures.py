@@ -215,3 +215,21 @@ def test_window_process_pandas(calls):
     native = call_counts(calls, ["sid"], 5000)
     assert sorted((r.sid, r.window_start, r.calls) for r in got.collect()) == \
         sorted((r.sid, r.window_start, r.calls) for r in native.collect())
+
+
+def test_spans_ignore_session_zone(spark):
+    from teleflow.plans.call_routes import call_spans
+    df = spark.createDataFrame([(1, "a", "b", "success", 1577080453999, 2)],
+                               "seq bigint, call_out string, call_in string, call_type string, "
+                               "call_time bigint, duration bigint")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Shanghai", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = call_spans(df).first()
+            assert (row.start_time, row.end_time) == ("2019-12-23 05:54:13", "2019-12-23 05:54:15")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        row = call_spans(df, zone="Asia/Shanghai").first()
+        assert row.start_time == "2019-12-23 13:54:13"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -297,3 +297,32 @@ def test_table_function_on_a_stream(spark, sf_small, scratch):
     final = got.groupBy("word").agg(F.max("cnt").alias("cnt"))
     expected = count_words(read_table(spark, sf_small, "text_lines"), out="cnt")
     assert_same_rows(final.collect(), expected.collect())
+
+
+def test_stateful_streams_resume_after_restart(spark, scratch):
+    rows = invented_calls()
+    sentinel = (10**6, "zz", "x", "zz", "busy", 10**12, 0)
+    source = os.path.join(scratch, "in")
+    out_i, out_a = os.path.join(scratch, "intervals"), os.path.join(scratch, "alerts")
+
+    def run():
+        stream = landed_files(spark, source, CALL_SCHEMA, max_files_per_trigger=1)
+        stamped = stream.withColumn("event_time", F.timestamp_millis("call_time")) \
+            .withWatermark("event_time", "0 seconds")
+        for df, out in ((stateful.stream_call_intervals(stream, "previous"), out_i),
+                        (stateful.stream_failure_alerts(stamped), out_a)):
+            q = (df.writeStream.outputMode("append").option("checkpointLocation", out + "-ckpt")
+                 .foreachBatch(lambda b, i, out=out: jobs.write_batch(b, out, i))
+                 .trigger(availableNow=True).start())
+            run_to_end(q)
+
+    land(rows[:150], CALL_SCHEMA, source, 2)
+    run()
+    land(rows[150:] + [sentinel], CALL_SCHEMA, source, 3, start=2)
+    run()
+    batch = spark.createDataFrame(rows, CALL_SCHEMA)
+    assert_same_rows(spark.read.parquet(out_i).drop("batch_id").collect(),
+                     call_intervals(batch, since="previous").select(
+                         "call_out", "seq", "call_time", "interval_ms").collect())
+    assert_same_rows(spark.read.parquet(out_a).drop("batch_id").collect(),
+                     failure_alerts(batch, "call_in", "call_time", "call_type").collect())
