@@ -10,10 +10,19 @@ Parquet to PATH (which must not exist yet) or prints its first N rows.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from teleflow.plans.registry import JOBS
-from teleflow.session import build_session
+from teleflow.session import build_session, recommended_conf
+
+
+def folder_bytes(folder: str) -> int:
+    """Total size of the files below a local or mounted folder."""
+    total = 0
+    for root, _dirs, files in os.walk(folder):
+        total += sum(os.path.getsize(os.path.join(root, f)) for f in files)
+    return total
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,12 +36,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     run.add_argument("--checkpoint-dir", default=None, help="shared folder for spark.checkpoint.dir")
+    run.add_argument("--cores", type=int, default=None,
+                     help="executor cores of the cluster; sizes partitions from the input size")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    if args.cores:
+        conf.update(recommended_conf(folder_bytes(args.folder), args.cores))
     spark = build_session(f"teleflow-{args.job}", master=args.master, conf=conf)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)

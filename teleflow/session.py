@@ -52,3 +52,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def recommended_conf(input_bytes: int, total_cores: int,
+                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of Parquet on
+    ``total_cores`` executor cores.
+
+    * Scan splits of ``target_partition_bytes`` (256 MB) keep each task's
+      decoded input well inside executor memory.
+    * One shuffle partition per GB of (compressed) input, because the largest
+      shuffles here (windows, chunked scans) move about as many bytes as they
+      read; at least three waves of tasks so every core stays busy, and at
+      most fifty, which keeps the map-by-reduce block count manageable
+      (about 1e5 partitions for 100 TB). Sorts and aggregates spill, so a
+      partition of a few GB is safe.
+    * Adaptive execution merges small shuffle partitions towards 256 MB and
+      splits skewed join partitions.
+    """
+    by_size = -(-input_bytes // (1024 ** 3))
+    partitions = min(max(by_size, 3 * total_cores), 50 * total_cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
