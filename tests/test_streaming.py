@@ -326,3 +326,22 @@ def test_stateful_streams_resume_after_restart(spark, scratch):
                          "call_out", "seq", "call_time", "interval_ms").collect())
     assert_same_rows(spark.read.parquet(out_a).drop("batch_id").collect(),
                      failure_alerts(batch, "call_in", "call_time", "call_type").collect())
+
+
+def test_stream_drop_late_equals_batch(spark, sf_small, scratch):
+    from teleflow.operators.lateness import with_arrival_watermark
+    from teleflow.streaming.enrich import start_drop_late
+    rows = sorted_rows(spark, sf_small, "login_events", ["seq"])
+    land(rows, schemas.LOGIN_EVENTS, os.path.join(scratch, "in"), 4)
+    stream = landed_files(spark, os.path.join(scratch, "in"), schemas.LOGIN_EVENTS, max_files_per_trigger=1)
+    out, state = os.path.join(scratch, "kept"), os.path.join(scratch, "state")
+    run_to_end(start_drop_late(stream, out, state, os.path.join(scratch, "ck")))
+    logins = read_table(spark, sf_small, "login_events")
+    stamped = with_arrival_watermark(logins, "login_time", 0)
+    expected = stamped.filter(F.col("wm").isNull() | (F.col("login_time") >= F.col("wm"))).drop("wm")
+    got = spark.read.parquet(out).drop("batch_id")
+    assert got.count() < logins.count()
+    assert_same_rows(got.collect(), expected.collect())
+    kept_batch = failed_login_bursts(expected)
+    kept_stream = failed_login_bursts(got)
+    assert_same_rows(kept_stream.collect(), kept_batch.collect())
