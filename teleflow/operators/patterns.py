@@ -21,12 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from teleflow.operators.sequence import SINGLE_CHUNK, chunk_width
+from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, SINGLE_CHUNK, chunk_width
 
 
 def adjacent_matches(df: DataFrame, key: str, time_col: str, order: str,
                      steps: Sequence[Column], within: int, columns: Sequence[str],
-                     width: int | None = None, rows_per_chunk: int = 1_000_000) -> DataFrame:
+                     width: int | None = None, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """One row per match: ``key`` and, for every step i (1-based), a struct
     ``step_i`` holding ``columns`` of the i-th row."""
     if width is None:

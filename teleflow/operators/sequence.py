@@ -34,7 +34,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_CHUNK = 1_000_000
+DEFAULT_ROWS_PER_CHUNK = 500_000
 SINGLE_CHUNK = 0
 CHUNK = "_chunk"
 
