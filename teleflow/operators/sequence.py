@@ -63,8 +63,13 @@ def chunk_width(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_P
 
 
 def with_chunk(df: DataFrame, column: str, width: int) -> DataFrame:
-    """Add the chunk number: a non-decreasing function of ``column``."""
-    return df.withColumn(CHUNK, F.floor(F.col(column) / F.lit(width)))
+    """Add the chunk number: a non-decreasing function of ``column`` (a null
+    value sorts first, so it goes to a chunk before all others). The column is
+    non-nullable, so the optimizer infers no null filter on one side of the
+    join back only, and both uses of the input plan the same way and share
+    their shuffle."""
+    chunk = F.coalesce(F.floor(F.col(column) / F.lit(width)), F.lit(-(2 ** 63)))
+    return df.withColumn(CHUNK, chunk)
 
 
 def _resolve_width(df, keys, order, width, rows_per_chunk):
