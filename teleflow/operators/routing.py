@@ -65,6 +65,12 @@ def route_frames(df: DataFrame, names: Sequence[str], column: str = "route") ->
     return {n: df.filter(F.col(column) == n).drop(column) for n in names}
 
 
+def write_routes(df: DataFrame, path: str, column: str = "route") -> None:
+    """Write every route to its own folder (``<path>/<column>=<name>``) in
+    one pass over the rows."""
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+
+
 def key_by(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None,
            num_partitions: int | None = None) -> DataFrame:
     """Hash-partition rows by ``keys`` so each key is handled by one task.

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from teleflow.functions.text import decode_utf8
 from teleflow.operators.routing import is_success
 from teleflow.operators.tables import register_call_table
 from teleflow.operators.words import words_of
@@ -126,3 +127,15 @@ def stream_processing_time_counts(calls: DataFrame, keys=("sid",), size: str = "
     return stamped.groupBy(win.alias("w"), *keys).agg(F.count(F.lit(1)).alias("calls")).select(
         *keys, F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"),
         "calls")
+
+
+def start_queue_call_ingest(records: DataFrame, calls_path: str, quarantine_path: str,
+                            checkpoint: str, trigger_seconds: int = 5, available_now: bool = False):
+    """Streaming ingest of call-log lines carried by queue records (for
+    example a Kafka stream of topic ``station-calls``): values are decoded as
+    UTF-8 and parsed; records that do not parse are quarantined with their
+    partition and offset. The source's offsets are saved in the checkpoint,
+    so a restarted job resumes after the last finished micro-batch."""
+    lines = records.select("partition", "offset", decode_utf8("value").alias("value"))
+    return start_call_ingest(lines, calls_path, quarantine_path, checkpoint, trigger_seconds,
+                             available_now, keep=("partition", "offset"))

@@ -345,3 +345,26 @@ def test_stream_drop_late_equals_batch(spark, sf_small, scratch):
     kept_batch = failed_login_bursts(expected)
     kept_stream = failed_login_bursts(got)
     assert_same_rows(kept_stream.collect(), kept_batch.collect())
+
+
+def test_stream_queue_call_ingest(spark, sf_small, scratch):
+    from teleflow.plans.queue_jobs import queue_call_ingest, queue_call_quarantine
+    source = os.path.join(scratch, "in")
+    read_table(spark, sf_small, "queue_records").filter("topic = 'station-calls'").write.parquet(source)
+    calls, bad = os.path.join(scratch, "calls"), os.path.join(scratch, "bad")
+    stream = landed_files(spark, source, schemas.QUEUE_RECORDS)
+    run_to_end(jobs.start_queue_call_ingest(stream, calls, bad, os.path.join(scratch, "ck"), available_now=True))
+    assert_same_rows(spark.read.parquet(calls).drop("batch_id").collect(),
+                     queue_call_ingest(spark, sf_small).collect())
+    assert spark.read.parquet(bad).count() == queue_call_quarantine(spark, sf_small).count()
+
+
+def test_write_routes(spark, sf_small, scratch):
+    from teleflow.operators.routing import write_routes
+    from teleflow.plans.call_routes import side_output_non_success
+    routed = side_output_non_success(spark, sf_small)
+    out = os.path.join(scratch, "routes")
+    write_routes(routed, out)
+    main = spark.read.parquet(os.path.join(out, "route=main")).count()
+    other = spark.read.parquet(os.path.join(out, "route=not_success")).count()
+    assert main == routed.filter("route = 'main'").count() and main + other == routed.count()
