@@ -368,3 +368,30 @@ def test_write_routes(spark, sf_small, scratch):
     main = spark.read.parquet(os.path.join(out, "route=main")).count()
     other = spark.read.parquet(os.path.join(out, "route=not_success")).count()
     assert main == routed.filter("route = 'main'").count() and main + other == routed.count()
+
+
+def test_stream_ingest_from_raw_text_files(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    # Invented call-log files: a byte-order mark, CRLF endings, a header,
+    # padded fields, a short line and an overflowing time.
+    files = {
+        "a.log": "\ufeffstation_1,186,189,success,1000,5\r\nsid,call_out,call_in,call_type,call_time,duration\r\n",
+        "b.log": " station_2 ,186, 189 ,fail,\t2000 ,0,extra\nstation_3,1,2,busy\n"
+                 "station_4,1,2,busy,99999999999999999999,0\n",
+    }
+    for i, (name, text) in enumerate(files.items()):
+        path = os.path.join(folder, name)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    calls, bad = os.path.join(scratch, "calls"), os.path.join(scratch, "bad")
+    lines = landed_text_lines(spark, folder, streaming=True, max_files_per_trigger=1)
+    run_to_end(jobs.start_call_ingest(lines, calls, bad, os.path.join(scratch, "ck"), available_now=True,
+                                      keep=("file_name", "line_no")))
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.sid, r.call_in, r.call_time)
+                 for r in spark.read.parquet(calls).collect())
+    assert got == [("a.log", 1, "\ufeffstation_1", "189", 1000), ("b.log", 1, "station_2", "189", 2000)]
+    reasons = sorted((os.path.basename(r.file_name), r.line_no, r.reason) for r in spark.read.parquet(bad).collect())
+    assert reasons == [("a.log", 2, "bad call_time"), ("b.log", 2, "wrong number of fields"),
+                       ("b.log", 3, "bad call_time")]
