@@ -24,11 +24,20 @@ def epoch_ms_to_timestamp(ms) -> Column:
     return F.timestamp_millis(_col(ms))
 
 
+# Epoch milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC:
+# the instants that print with a four-digit year.
+FIRST_PRINTABLE_MS = -62135596800000
+LAST_PRINTABLE_MS = 253402300799999
+
+
 def format_epoch_ms(ms, pattern: str = "yyyy-MM-dd HH:mm:ss", zone: str = "UTC") -> Column:
     """Render epoch milliseconds as wall-clock text in ``zone``, whatever the
     session time zone: the instant is shifted to ``zone`` and the session's
     own offset (``current_timezone()``) is taken back out before formatting.
     Fractions are dropped, not rounded, unless the pattern asks for them.
+    Null, and instants outside years 0001-9999, give null.
     """
-    ts = F.from_utc_timestamp(F.timestamp_millis(_col(ms)), zone)
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+    m = _col(ms)
+    ts = F.from_utc_timestamp(F.timestamp_millis(m), zone)
+    text = F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+    return F.when(m.between(F.lit(FIRST_PRINTABLE_MS), F.lit(LAST_PRINTABLE_MS)), text)

@@ -50,7 +50,9 @@ def csv_skipped_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_call_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed call-log CSV files read directly as a typed table (no header, no
-    quoting); malformed lines are dropped by the CSV reader."""
+    quoting) by Spark's CSV reader: malformed lines are dropped and empty
+    fields read as null. :func:`csv_call_table` applies the stricter rules
+    (exactly six fields, empty text kept) to lines already in a table."""
     schema = "sid string, call_out string, call_in string, call_type string, call_time bigint, duration bigint"
     return (spark.read.schema(schema).option("header", "false").option("quote", "\u0000")
             .option("mode", "DROPMALFORMED").csv(path))

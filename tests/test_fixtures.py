@@ -233,3 +233,16 @@ def test_spans_ignore_session_zone(spark):
         assert row.start_time == "2019-12-23 13:54:13"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_spans_with_extreme_values(spark):
+    from teleflow.plans.call_routes import call_spans
+    # Invented edge rows: a null duration, an overflowing one and a far-future time.
+    df = spark.createDataFrame(
+        [(1, "a", None, "success", 1000, None), (2, "a", "b", "success", 1000, 9_000_000_000_000_000),
+         (3, "a", "b", "success", 300_000_000_000_000, 1)],
+        "seq bigint, call_out string, call_in string, call_type string, call_time bigint, duration bigint")
+    got = {r.seq: (r.call_in, r.start_time, r.end_time) for r in call_spans(df).collect()}
+    assert got[1] == (None, "1970-01-01 00:00:01", None)
+    assert got[2] == ("b", "1970-01-01 00:00:01", None)
+    assert got[3] == ("b", None, None)
