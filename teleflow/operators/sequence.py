@@ -33,6 +33,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_CHUNK = 500_000
 SINGLE_CHUNK = 0
@@ -132,10 +133,7 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         return _neighbors_one_chunk(df, keys, order, columns, previous, following, first)
     chunk_key = [*keys, CHUNK]
     d = with_chunk(df, order[0], width)
-    row = F.struct(*[F.col(c) for c in columns])
-    rank = F.struct(*[F.col(c) for c in order])
-    edges = d.groupBy(*chunk_key).agg(F.min_by(row, rank).alias("_head"),
-                                      F.max_by(row, rank).alias("_tail"))
+    edges = d.groupBy(*chunk_key).agg(*_edge_aggregates(d, order, columns))
     wk = Window.partitionBy(*keys).orderBy(CHUNK)
     sel = [*chunk_key]
     if previous or first:
@@ -171,6 +169,29 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.drop(CHUNK, "_prev_tail", "_next_head", "_key_head")
 
 
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
+                T.FloatType, T.DoubleType, T.DateType, T.TimestampType)
+
+
+def _edge_aggregates(d: DataFrame, order: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """First (``_head``) and last (``_tail``) row of each chunk.
+
+    With one order column and fixed-width values, one ``min_by``/``max_by``
+    per column keeps the aggregate hash-based; rows tied on the order are
+    identical copies, so taking columns from different copies is harmless.
+    Otherwise the whole row is picked by a struct-ordered ``min_by``/``max_by``.
+    """
+    types = {f.name: f.dataType for f in d.schema.fields}
+    if len(order) == 1 and all(isinstance(types[c], _FIXED_WIDTH) for c in [*columns, order[0]]):
+        o = F.col(order[0])
+        head = F.struct(*[F.min_by(c, o).alias(c) for c in columns])
+        tail = F.struct(*[F.max_by(c, o).alias(c) for c in columns])
+        return [head.alias("_head"), tail.alias("_tail")]
+    row = F.struct(*[F.col(c) for c in columns])
+    rank = F.struct(*[F.col(c) for c in order])
+    return [F.min_by(row, rank).alias("_head"), F.max_by(row, rank).alias("_tail")]
+
+
 def _neighbors_one_chunk(df, keys, order, columns, previous, following, first):
     w = Window.partitionBy(*keys).orderBy(*order)
     new_cols: dict[str, Column] = {}
