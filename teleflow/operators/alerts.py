@@ -31,7 +31,10 @@ front, which also makes the (time, seq) order unique.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,10 @@ from teleflow.operators.sequence import (
     DEFAULT_ROWS_PER_CHUNK, SINGLE_CHUNK, chunk_width, running_aggregate, with_neighbors,
 )
 
+# The pandas functions below run on executors; shipping this module's code
+# with them means executors need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 ALERT_SCHEMA = "key string, alert_time bigint, fail_time bigint"
 

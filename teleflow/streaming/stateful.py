@@ -9,13 +9,20 @@ before use.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The pandas functions below run on executors; shipping this module's code
+# with them means executors need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 INTERVAL_SCHEMA = "call_out string, seq bigint, call_time bigint, interval_ms bigint"
 INTERVAL_STATE = "first_time bigint, last_time bigint"
 
