@@ -96,14 +96,13 @@ def _alerts_frame(keys, alerts, fails) -> pd.DataFrame:
                          "fail_time": pd.Series(fails, dtype="int64")})
 
 
-def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
-                   fail_value: str = "fail", delay_ms: int = 5000, order: str = "seq",
-                   rows_per_chunk: int | None = None, force_chains: bool = False) -> DataFrame:
-    """One row per fired alert: ``key``, ``alert_time`` (due time) and
-    ``fail_time`` (the failure that armed it). Rows with a null key are
-    ignored. Bursts with more rows than one chunk are resolved in parallel by
-    :func:`teleflow.operators.chains.chain_alerts` (``force_chains`` sends
-    every burst there, for testing)."""
+def _numbered_fails(events: DataFrame, key: str, time_col: str, type_col: str, fail_value: str,
+                    gap_ms: int, order: str, rows_per_chunk: int | None):
+    """Failures with their burst number per key and what follows each one.
+
+    Returns the failures (columns key, t, seq, burst, has_next, next_t,
+    next_is_fail, ...) and the chunk width used.
+    """
     keyed = events.filter(F.col(key).isNotNull())
     width = chunk_width(keyed, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     rows = (keyed
@@ -114,9 +113,34 @@ def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
                        following=True, width=width)
     fails = n.filter(F.col("is_fail")).withColumn(
         "_start", (~F.col("has_prev") | ~F.col("prev_is_fail")
-                   | (F.col("t") - F.col("prev_t") >= F.lit(delay_ms))).cast("int"))
+                   | (F.col("t") - F.col("prev_t") >= F.lit(gap_ms))).cast("int"))
     fails = running_aggregate(fails, ["key"], ["t", "seq"], "_start", "sum", "burst",
                               width=width)
+    return fails, width
+
+
+def failure_bursts(events: DataFrame, key: str, time_col: str, type_col: str,
+                   fail_value: str = "fail", gap_ms: int = 5000, order: str = "seq",
+                   rows_per_chunk: int | None = None) -> DataFrame:
+    """One row per burst: ``key``, ``burst_start``, ``burst_end`` and
+    ``failures`` (distinct failures; a redelivered copy counts once)."""
+    fails, _ = _numbered_fails(events, key, time_col, type_col, fail_value, gap_ms, order,
+                               rows_per_chunk)
+    return fails.groupBy("key", "burst").agg(
+        F.min("t").alias("burst_start"), F.max("t").alias("burst_end"),
+        F.count(F.lit(1)).alias("failures")).drop("burst")
+
+
+def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
+                   fail_value: str = "fail", delay_ms: int = 5000, order: str = "seq",
+                   rows_per_chunk: int | None = None, force_chains: bool = False) -> DataFrame:
+    """One row per fired alert: ``key``, ``alert_time`` (due time) and
+    ``fail_time`` (the failure that armed it). Rows with a null key are
+    ignored. Bursts with more rows than one chunk are resolved in parallel by
+    :func:`teleflow.operators.chains.chain_alerts` (``force_chains`` sends
+    every burst there, for testing)."""
+    fails, width = _numbered_fails(events, key, time_col, type_col, fail_value, delay_ms, order,
+                                   rows_per_chunk)
     fails = fails.select("key", "burst", "t", "seq", "has_next",
                          F.coalesce(F.col("next_is_fail"), F.lit(False)).alias("next_is_fail"), "next_t")
     limit = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK

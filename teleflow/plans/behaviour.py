@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teleflow.operators.alerts import failure_alerts
+from teleflow.operators.alerts import failure_alerts, failure_bursts
 from teleflow.operators.lateness import with_arrival_watermark
 from teleflow.operators.patterns import adjacent_matches
 from teleflow.operators.routing import type_is
@@ -53,3 +53,23 @@ def stream_login_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
     stamped = with_arrival_watermark(logins, "login_time", 0)
     kept = stamped.filter(F.col("wm").isNull() | (F.col("login_time") >= F.col("wm"))).drop("wm")
     return failed_login_bursts(kept, width=width).select(*MATCH_COLUMNS)
+
+
+def callee_failure_bursts(spark: SparkSession, folder: str, gap_ms: int = 5000) -> DataFrame:
+    """Per callee, runs of failed calls with no other call type between them
+    and less than ``gap_ms`` between neighbours: start and end time and the
+    number of failures (a redelivered copy counts once). These are the
+    numbers that fail without pause, and the units the failure timers walk."""
+    calls = read_table(spark, folder, "call_records")
+    bursts = failure_bursts(calls, "call_in", "call_time", "call_type", "fail", gap_ms)
+    return bursts.select(F.col("key").alias("call_in"), "burst_start", "burst_end", "failures")
+
+
+def station_failure_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and UTC hour of day (0-23): calls, failures (type exactly
+    ``fail``) and their share; the baseline the anomaly model learns from."""
+    calls = read_table(spark, folder, "call_records")
+    hour = F.floor(F.pmod(F.col("call_time"), F.lit(86_400_000)) / F.lit(3_600_000)).cast("int")
+    out = calls.groupBy("sid", hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(type_is("fail")).alias("fails"))
+    return out.withColumn("fail_share", F.col("fails") / F.col("calls"))

@@ -71,4 +71,6 @@ JOBS = {
     "ingest_quarantine": ingest.ingest_quarantine,
     "csv_skipped_lines": ingest.csv_skipped_lines,
     "queue_call_quarantine": queue_jobs.queue_call_quarantine,
+    "callee_failure_bursts": behaviour.callee_failure_bursts,
+    "station_failure_share_by_hour": behaviour.station_failure_share_by_hour,
 }

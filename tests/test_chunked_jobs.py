@@ -93,3 +93,10 @@ def test_alerts_by_pointer_doubling(spark, sf_medium):
     calls = read_table(spark, sf_medium, "call_records")
     out = failure_alerts(calls, "call_in", "call_time", "call_type", rows_per_chunk=SMALL, force_chains=True)
     check(out, "callee_failure_alerts", sf_medium)
+
+
+def test_failure_bursts_chunked(spark, sf_medium):
+    from teleflow.operators.alerts import failure_bursts
+    calls = read_table(spark, sf_medium, "call_records")
+    out = failure_bursts(calls, "call_in", "call_time", "call_type", rows_per_chunk=SMALL)
+    check(out.withColumnRenamed("key", "call_in"), "callee_failure_bursts", sf_medium)
