@@ -90,7 +90,9 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     key's rows up to this one in ``order`` (this row included when
     ``inclusive``). Sums and counts start at 0; max and min are null until a
     non-null value is seen. Rows equal in ``order`` are taken in some order,
-    so they should be identical copies or the order should be unique.
+    so they should be identical copies or the order should be unique. Key
+    columns must hold no nulls (filter or fill them first): the chunked path
+    joins on them.
     """
     width = _resolve_width(df, keys, order, width, rows_per_chunk)
     v = F.col(value) if isinstance(value, str) else value
@@ -126,7 +128,8 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Add, per key in ``order``, the values of ``columns`` on the previous row
     (``prev_<c>``) and/or the next row (``next_<c>``), plus flags
     ``has_prev`` / ``has_next``; with ``first``, the key's first row values
-    (``first_<c>``) and ``is_first`` for that row.
+    (``first_<c>``) and ``is_first`` for that row. As for
+    :func:`running_aggregate`, key columns must hold no nulls.
     """
     width = _resolve_width(df, keys, order, width, rows_per_chunk)
     if width == SINGLE_CHUNK:
