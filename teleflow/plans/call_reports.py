@@ -84,3 +84,17 @@ def failure_anomaly_model(spark: SparkSession, folder: str, window_ms: int = 300
     windows = station_windows(read_table(spark, folder, "call_records"), window_ms)
     model = fit_failure_model(windows)
     return score_failure_windows(windows, model, z_threshold)
+
+
+def hot_station_load(spark: SparkSession, folder: str, minute_ms: int = 60_000) -> DataFrame:
+    """Per station and event-time minute: its calls, all calls of that minute
+    and its share, to watch a hot cell over time. Both counts are grouped
+    aggregates; the per-minute totals (one row per minute) are joined back,
+    and adaptive execution broadcasts them once it has measured them."""
+    calls = read_table(spark, folder, "call_records").withColumn(
+        "minute_start", floor_to(F.col("call_time"), minute_ms))
+    per_station = agg.count_by(calls, ["sid", "minute_start"], "calls")
+    per_minute = agg.count_by(calls, ["minute_start"], "all_calls")
+    return (per_station.join(per_minute, "minute_start")
+            .withColumn("share", F.col("calls") / F.col("all_calls"))
+            .select("sid", "minute_start", "calls", "all_calls", "share"))

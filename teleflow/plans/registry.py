@@ -73,4 +73,5 @@ JOBS = {
     "queue_call_quarantine": queue_jobs.queue_call_quarantine,
     "callee_failure_bursts": behaviour.callee_failure_bursts,
     "station_failure_share_by_hour": behaviour.station_failure_share_by_hour,
+    "hot_station_load": call_reports.hot_station_load,
 }
