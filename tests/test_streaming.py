@@ -395,3 +395,25 @@ def test_stream_ingest_from_raw_text_files(spark, scratch):
     reasons = sorted((os.path.basename(r.file_name), r.line_no, r.reason) for r in spark.read.parquet(bad).collect())
     assert reasons == [("a.log", 2, "bad call_time"), ("b.log", 2, "wrong number of fields"),
                        ("b.log", 3, "bad call_time")]
+
+
+def test_processing_time_alerts_fire_after_idle_time(spark, scratch):
+    rows = [(1, "s", "a", "n0", "fail", 1000, 0), (2, "s", "a", "n1", "fail", 1000, 0),
+            (3, "s", "a", "n1", "busy", 1000, 0), (4, "s", "a", "n2", "success", 1000, 0)]
+    land(rows, CALL_SCHEMA, os.path.join(scratch, "in"), 1)
+    stream = landed_files(spark, os.path.join(scratch, "in"), CALL_SCHEMA)
+    alerts = stateful.stream_failure_alerts(stream, delay_ms=2000, event_time=False)
+    query = (alerts.writeStream.outputMode("append").format("memory").queryName("pt_alerts")
+             .option("checkpointLocation", os.path.join(scratch, "ckpt"))
+             .trigger(processingTime="1 second").start())
+    # Pending timers keep the query running no-data batches, so wait for the
+    # alert (bounded) instead of waiting for the query to go idle.
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.table("pt_alerts").count() == 0:
+            time.sleep(1)
+        time.sleep(3)
+    finally:
+        query.stop()
+    got = [(r.call_in, r.fail_time) for r in spark.table("pt_alerts").collect()]
+    assert got == [("n0", 1000)]
