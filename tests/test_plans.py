@@ -30,3 +30,17 @@ def test_plan(spark, sf_small, name):
         if m:
             ordered_by = m.group(1)
             assert "_chunk" in ordered_by or name == "approx_top_words", line
+
+
+def test_chunked_running_total_plan(spark, sf_small):
+    from teleflow.operators.sequence import running_aggregate
+    from teleflow.sources.tables import read_table
+    calls = read_table(spark, sf_small, "call_records")
+    out = running_aggregate(calls, ["sid"], ["seq"], "duration", "sum", "total", width=1000)
+    windows = [line for line in plan_text(out).splitlines() if "Window [" in line]
+    assert len(windows) == 2
+    for line in windows:
+        # Every window is partitioned by the station: per chunk for the rows,
+        # per station over the small chunk table.
+        partition = re.search(r"\], \[([^\]]*)\], \[[^\]]*\]$", line.strip())
+        assert partition and "sid" in partition.group(1), line
