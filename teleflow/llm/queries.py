@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teleflow.llm import packing, quality, token_counts
+from teleflow.llm import packing, quality, secrets, token_counts, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,24 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 4096 tokens."""
     return packing.packed_documents(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+#: Hosts and starts of paths, and what they say about a page.
+PAGE_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page."""
+    rules = spark.createDataFrame(PAGE_RULES, "rule string, verdict string")
+    return urls.filter_urls(table(spark, folder, "pages"), rules)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of passwords, keys and linked credential parts in every document."""
+    return secrets.find_secrets(table(spark, folder, "documents"))
