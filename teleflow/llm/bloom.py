@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,10 +19,22 @@ MOST_BLOCKS_LOG2 = 18
 KEYS_PER_BLOCK = 16
 
 
-def passes_filter(keys: DataFrame, column: str, most_blocks_log2: int = MOST_BLOCKS_LOG2):
-    """A function from a string column to a boolean one that is true for every
-    value of ``keys[column]`` and false for most others; null never passes."""
-    hashes = keys.where(F.col(column).isNotNull()).select(F.xxhash64(column).alias("hash"))
+@dataclass
+class BlockedFilter:
+    """Holds 64-bit hashes; ``has`` is true for all of them and few others."""
+
+    blocks: np.ndarray
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        bits = len(self.blocks).bit_length() - 1
+        block = self.blocks[(hashes >> np.uint64(64 - bits)).astype(np.int64)]
+        shifts = np.arange(0, 5 * BLOCK_WORDS, 5, dtype=np.uint64)
+        places = ((hashes[:, None] >> shifts) & np.uint64(31)).astype(np.uint32)
+        return ((block >> places) & np.uint32(1)).all(axis=1)
+
+
+def build_filter(hashes: DataFrame, most_blocks_log2: int = MOST_BLOCKS_LOG2) -> BlockedFilter:
+    """Filter of the bigint column ``hash``, whose values must be well mixed."""
     bits = min(most_blocks_log2, max(4, (hashes.count() // KEYS_PER_BLOCK).bit_length()))
     word = [F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {5 * i}) & 31 as int))")).alias(f"word_{i}")
             for i in range(BLOCK_WORDS)]
@@ -28,15 +42,18 @@ def passes_filter(keys: DataFrame, column: str, most_blocks_log2: int = MOST_BLO
     blocks = np.zeros((1 << bits, BLOCK_WORDS), dtype=np.uint32)
     places = rows.pop("block").to_numpy(dtype=np.int64)
     blocks[places] = rows.to_numpy(dtype=np.int64)
-    shared = keys.sparkSession.sparkContext.broadcast(blocks)
+    return BlockedFilter(blocks)
+
+
+def passes_filter(keys: DataFrame, column: str):
+    """A function from a column to a boolean one that is true for every value of
+    ``keys[column]`` and false for most others; null never passes."""
+    hashes = keys.where(F.col(column).isNotNull()).select(F.xxhash64(column).alias("hash"))
+    shared = keys.sparkSession.sparkContext.broadcast(build_filter(hashes))
 
     @F.pandas_udf("boolean")
     def probe(hashes: pd.Series) -> pd.Series:
-        values = hashes.to_numpy().view(np.uint64)
-        block = shared.value[(values >> np.uint64(64 - bits)).astype(np.int64)]
-        shifts = np.arange(0, 5 * BLOCK_WORDS, 5, dtype=np.uint64)
-        places = ((values[:, None] >> shifts) & np.uint64(31)).astype(np.uint32)
-        return pd.Series(((block >> places) & np.uint32(1)).all(axis=1))
+        return pd.Series(shared.value.has(hashes.to_numpy().view(np.uint64)))
 
     def passes(value: Column) -> Column:
         return value.isNotNull() & probe(F.xxhash64(value))

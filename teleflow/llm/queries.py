@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teleflow.llm import packing, quality, secrets, token_counts, urls
+from teleflow.llm import near_duplicates, packing, quality, secrets, token_counts, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of passwords, keys and linked credential parts in every document."""
     return secrets.find_secrets(table(spark, folder, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the group of near copies each belongs to."""
+    return near_duplicates.similar_documents(table(spark, folder, "documents"))
