@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teleflow.llm.storage import stored
 
 #: Rounds in which the nodes of a list are compared with one leader only.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 1
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,9 +21,12 @@ def components(links: DataFrame) -> DataFrame:
     larger and its smaller neighbours, until nothing changes. That takes a
     number of rounds that grows with the logarithm of the number of nodes.
     """
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    seen = None
-    while True:
+    seen, now = None, state(edges)
+    while now != seen:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -31,19 +34,19 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                             F.col("least").alias("b")).where("a <> b").distinct()
         edges = stored(small, "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+        seen, now = now, state(edges)
     return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).union(
         edges.select("b", "b").distinct())
 
 
-def linked_groups(entries: DataFrame, nodes: DataFrame, compare: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]) -> DataFrame:
+def linked_groups(entries: DataFrame, nodes: DataFrame, compare: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
+                  may_link: Column) -> DataFrame:
     """Components of the links between nodes that share a list.
 
-    ``entries`` has a row ``entry, node`` for every list a node is in; any two
-    linked nodes must share one. ``nodes`` has ``node, weight``. ``compare``
+    ``entries`` has a row ``entry, node, reach`` for every list a node is in;
+    any two linked nodes must share one in which ``may_link`` holds, a condition
+    on ``x_size, x_reach, y_size, y_reach``. ``nodes`` has ``node, size,
+    weight``; size and reach mean what the caller wants. ``compare``
     gets the nodes that share a list with another (``node``) and returns a
     function that keeps the linked ones of pairs ``a, b``. Returns ``node,
     component`` for all nodes with links.
@@ -55,24 +58,26 @@ def linked_groups(entries: DataFrame, nodes: DataFrame, compare: Callable[[DataF
     link that could join two components is missed.
     """
     lists = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = stored(entries.join(lists.select("entry"), "entry").select("entry", "node").distinct()
-                    .join(nodes.select("node", "weight"), "node"), "shared-lists")
+    shared = stored(entries.join(lists.select("entry"), "entry")
+                    .groupBy("entry", "node").agg(F.max("reach").alias("reach"))
+                    .join(nodes.select("node", "size", "weight"), "node"), "shared-lists")
     keep_linked = compare(shared.select("node").distinct())
     labelled, tested, links, found = shared.withColumn("component", F.col("node")), None, None, None
     for turn in range(LEADER_ROUNDS + 1):
         unsettled = labelled.groupBy("entry").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.max(F.struct(F.col("weight") if turn == 0 else F.lit(0), F.xxhash64("node", F.lit(turn)).alias("mixed"),
-                           "node", "component")).alias("leader")).where("low < high")
-        left = labelled.select("entry", F.col("node").alias("x"), F.col("component").alias("x_component"))
+                           "node", "component", "size", "reach")).alias("leader")).where("low < high")
+        facts = ["component", "size", "reach"]
+        left = labelled.select("entry", F.col("node").alias("x"), *[F.col(name).alias(f"x_{name}") for name in facts])
         if turn < LEADER_ROUNDS:
-            right = unsettled.select("entry", F.col("leader.node").alias("y"), F.col("leader.component").alias("y_component"))
+            right = unsettled.select("entry", F.col("leader.node").alias("y"), *[F.col(f"leader.{name}").alias(f"y_{name}") for name in facts])
             across = F.col("x_component") != F.col("y_component")
         else:
             right = labelled.join(unsettled.select("entry"), "entry").select(
-                "entry", F.col("node").alias("y"), F.col("component").alias("y_component"))
+                "entry", F.col("node").alias("y"), *[F.col(name).alias(f"y_{name}") for name in facts])
             across = F.col("x_component") < F.col("y_component")
-        pairs = (left.join(right, "entry").where(across)
+        pairs = (left.join(right, "entry").where(across & may_link)
                  .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():

@@ -25,9 +25,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
 #: A task reports the shingles that so many of its documents share.
-LOCALLY_COMMON = 4
-#: Common shingles that every task knows, at most (12 bytes each).
-COMMON_SHINGLES = 500_000
+LOCALLY_COMMON = 2
+#: Common shingles that every task knows, at most (16 bytes each).
+COMMON_SHINGLES = 1_000_000
 #: Bytes of text over which a task counts shingles.
 COUNT_BYTES = 24 << 20
 
@@ -107,20 +107,22 @@ def small_boundary(list_cost: float = 2.0) -> int:
 def entries_of(shingles: np.ndarray, counts: np.ndarray, boundary: int) -> np.ndarray:
     """Lists that a set is entered in. ``counts`` orders its shingles by rarity, then hash.
 
-    Sets near the boundary are entered both ways, as they may be similar to
-    sets on either side. A set of one shingle is only similar to its copies.
+    Lists of single shingles come first, from the rarest shingle on, then those
+    of pairs. Sets near the boundary are entered both ways, as they may be
+    similar to sets on either side. A set of one shingle is only similar to its
+    copies.
     """
     size = len(shingles)
     if size < 2:
         return shingles[:0]
     ordered = shingles[np.argsort(counts, kind="stable")] if counts.any() else shingles
     found = []
+    if 100 * size >= MIN_PERCENT * (boundary + 1):
+        found.append(ordered[:prefix_size(size)])
     if size <= boundary:
         pairs = np.array(list(combinations(range(prefix_size(size, 2)), 2)))
         low, high = np.sort(ordered[pairs], axis=1).T
         found.append(tx.mix(low * np.uint64(3) + high))
-    if 100 * size >= MIN_PERCENT * (boundary + 1):
-        found.append(ordered[:prefix_size(size)])
     return np.concatenate(found)
 
 
@@ -153,9 +155,9 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 
 def compare_sets(documents: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
-    """Exact comparison of the shingle sets of ``nodes`` (``node, key, n_shingles``)."""
+    """Exact comparison of the shingle sets of ``nodes`` (``node, key, size``)."""
     def prepare(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        chosen = stored(nodes.join(wanted, "node").select("node", "key", "n_shingles"), "compared")
+        chosen = stored(nodes.join(wanted, "node").select("node", "key", "size"), "compared")
         passes = passes_filter(chosen, "key")
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,14 +173,13 @@ def compare_sets(documents: DataFrame, nodes: DataFrame) -> Callable[[DataFrame]
         kind = documents.schema["key"].dataType.simpleString()
         built = documents.where(passes(F.col("key"))).mapInArrow(build, f"key {kind}, shingles array<bigint>")
         sets = stored(built.join(chosen, "key").select("node", "shingles"), "shingle-sets")
-        sizes = chosen.select("node", "n_shingles")
+        sizes = chosen.select("node", "size")
 
         def linked(pairs: DataFrame) -> DataFrame:
-            one, other = [sizes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}")) for side in "ab"]
-            close = pairs.join(one, "a").join(other, "b").where(100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b"))
+            one, other = [sizes.select(F.col("node").alias(side), F.col("size").alias(f"n_{side}")) for side in "ab"]
             left, right = [sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab"]
             common = F.size(F.array_intersect("set_a", "set_b"))
-            return (close.join(left, "a").join(right, "b").withColumn("common", common)
+            return (pairs.join(one, "a").join(other, "b").join(left, "a").join(right, "b").withColumn("common", common)
                     .where(100 * F.col("common") >= MIN_PERCENT * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"))
 
         return linked
@@ -198,9 +199,15 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     signed = stored(signatures(rows), "signatures")
     filled = signed.where("n_shingles > 0")
-    nodes = stored(filled.groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"),
+    nodes = stored(filled.groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("size"),
                                               F.count(F.lit(1)).alias("weight")), "shingle-classes")
-    groups = linked_groups(filled.select("node", F.explode("entries").alias("entry")), nodes, compare_sets(rows, nodes))
+    # Shared shingles of two sets that meet in a list for the first time stand
+    # no earlier than there, which bounds how many there can be.
+    reach = F.when(F.col("n_shingles") > small_boundary(), F.col("n_shingles") - F.col("place")).otherwise(F.col("n_shingles"))
+    entries = (filled.select("node", "n_shingles", F.posexplode("entries").alias("place", "entry"))
+               .select("entry", "node", reach.alias("reach")))
+    may_link = (100 + MIN_PERCENT) * F.least("x_reach", "y_reach") >= MIN_PERCENT * (F.col("x_size") + F.col("y_size"))
+    groups = linked_groups(entries, nodes, compare_sets(rows, nodes), may_link)
     owner = F.coalesce("component", "node")
     named = nodes.join(groups, "node", "left").select("node", "key", owner.alias("component"))
     smallest = named.groupBy("component").agg(F.min("key").alias("component_id"))
