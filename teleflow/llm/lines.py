@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from teleflow.llm import texts as tx
 from teleflow.llm.bloom import build_filter
@@ -128,7 +129,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.collect_list("number").alias("removed")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
     def cut(text: str | None, numbers: np.ndarray | None) -> str | None:
         if text is None or numbers is None:
@@ -142,14 +143,14 @@ def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
 def deduplicate_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` without repeated lines, and how many each lost (``removed_lines``).
 
-    All columns stay; only the text changes. Lines under five words are left
+    All other columns stay; only the text changes. Lines under five words are left
     alone, so null, empty and very short texts stay as they are. A document
     that is a copy of others may be left empty. Keys must be distinct and not
     null.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    removed = repeated_lines(rows).select(F.col("key").alias("removed_key"), "removed")
-    joined = documents.join(removed, documents[key] == F.col("removed_key"), "left")
-    changed = F.when(F.col("removed").isNull(), documents[text]).otherwise(without_lines(documents[text], F.col("removed")))
-    columns = [changed.alias(name) if name == text else documents[name] for name in documents.columns]
-    return joined.select(*columns, F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+    joined = documents.alias("d").join(repeated_lines(rows).alias("r"), F.col(f"d.{key}") == F.col("r.key"), "left")
+    removed, old = F.col("r.removed"), F.col(f"d.{text}")
+    changed = F.when(removed.isNull(), old).otherwise(without_lines(old, removed))
+    columns = [(changed if name == text else F.col(f"d.{name}")).alias(name) for name in documents.columns if name != "removed_lines"]
+    return joined.select(*columns, F.coalesce(F.size(removed), F.lit(0)).alias("removed_lines"))

@@ -215,3 +215,12 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     alone = signed.where("n_shingles = 0").select("key", "n_shingles", F.col("key").alias("component_id"))
     return (filled.select("key", "n_shingles", "node").join(resolved, "node").select("key", "n_shingles", "component_id")
             .union(alone).withColumnRenamed("key", key))
+
+
+def one_per_group(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The document with the smallest key of each group of similar ones, unchanged.
+
+    Documents without words are alone in their group and stay.
+    """
+    kept = similar_documents(documents, key, text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept_key"))
+    return documents.alias("d").join(kept, F.col(f"d.{key}") == F.col("kept_key"), "left_semi")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teleflow.llm import near_duplicates, packing, quality, secrets, token_counts, urls
+from teleflow.llm import licences, lines, near_duplicates, packing, pieces, quality, secrets, token_counts, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the group of near copies each belongs to."""
     return near_duplicates.similar_documents(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat elsewhere, exactly or nearly."""
+    return lines.deduplicate_lines(table(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families named in every document, and the lines that name them."""
+    documents = table(spark, folder, "documents")
+    return licences.find_licences(documents, licences.train_licence_model(documents))
+
+
+def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text they decode to."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    return pieces.decode_documents(pieces.encode_documents(table(spark, folder, "documents"), model), model)

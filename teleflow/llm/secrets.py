@@ -30,6 +30,9 @@ SECRET_KINDS = ["assign", "hex", "key"]
 #: Parts whose starts are at most this many characters apart belong to one credential.
 SCOPE = 300
 
+#: Stands in for a secret in a cleaned text.
+MASK = "[secret]"
+
 
 def matches(texts: DataFrame, place: int) -> DataFrame:
     """Spans of one kind (``key, kind, start, end``), in code points, end exclusive.
@@ -68,9 +71,19 @@ def linked(parts: DataFrame) -> DataFrame:
     return asking.join(held, ["key", "stretch", "secret"]).where(near).select("key", "kind", "start", "end").distinct()
 
 
+def secret_spans(texts: DataFrame) -> DataFrame:
+    """Per ``key`` with secrets: the strong spans (``base``) and all spans, in order of start and kind."""
+    parts = reduce(DataFrame.union, [matches(texts, place) for place in range(len(KINDS))])
+    strong = F.col("kind") < len(STRONG_KINDS)
+    span = F.struct("start", "kind", "end")
+    return (parts.where(strong).union(linked(parts)).groupBy("key")
+            .agg(*[F.count_if(F.col("kind") == i).alias(f"n_{kind[0]}") for i, kind in enumerate(STRONG_KINDS)],
+                 F.array_sort(F.collect_list(F.when(strong, span))).alias("base"), F.array_sort(F.collect_list(span)).alias("all")))
+
+
 def joined(spans: Column) -> Column:
     names = F.array(*[F.lit(kind[0]) for kind in KINDS])
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
@@ -82,13 +95,31 @@ def find_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text")
     are ignored.
     """
     texts = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    parts = reduce(DataFrame.union, [matches(texts, place) for place in range(len(KINDS))])
-    strong = F.col("kind") < len(STRONG_KINDS)
-    span = F.struct("start", "kind", "end")
-    spans = (parts.where(strong).union(linked(parts)).groupBy("key")
-             .agg(*[F.count_if(F.col("kind") == i).alias(f"n_{kind[0]}") for i, kind in enumerate(STRONG_KINDS)],
-                  F.collect_list(F.when(strong, span)).alias("base"), F.collect_list(span).alias("all")))
     counts = [F.coalesce(f"n_{kind[0]}", F.lit(0)).alias(f"n_{kind[0]}") for kind in STRONG_KINDS]
-    return texts.select("key").join(spans, "key", "left").select(
+    return texts.select("key").join(secret_spans(texts), "key", "left").select(
         F.col("key").alias(key), *counts, F.sha2(F.coalesce(joined(F.col("base")), F.lit("")), 256).alias("base_sha256"),
         F.coalesce(joined(F.col("all")), F.lit("")).alias("spans"))
+
+
+def mask_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text", mask: str = MASK) -> DataFrame:
+    """``documents`` with every secret in the text replaced by ``mask``.
+
+    Spans that overlap are replaced together. Texts without secrets, null and
+    empty ones included, and all other columns stay as they are.
+    """
+    texts = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    old, spans = F.col(f"d.{text}"), F.col("s.all")
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
+
+    def cut(done: Column, span: Column) -> Column:
+        gap = F.substring(old, done["end"] + 1, span["start"] - done["end"])
+        new = span["start"] >= done["end"]
+        return F.struct(F.when(new, F.concat(done["parts"], F.array(gap, F.lit(mask)))).otherwise(done["parts"]).alias("parts"),
+                        F.greatest(done["end"], span["end"]).alias("end"))
+
+    whole = F.transform(spans, lambda s: F.struct(s["start"].cast("int").alias("start"), s["end"].cast("int").alias("end")))
+    masked = F.aggregate(whole, start, cut, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(old, done["end"] + 1, F.length(old))))
+    columns = [(F.when(spans.isNull(), old).otherwise(masked) if name == text else F.col(f"d.{name}")).alias(name)
+               for name in documents.columns]
+    return documents.alias("d").join(secret_spans(texts).alias("s"), F.col(f"d.{key}") == F.col("s.key"), "left").select(*columns)
