@@ -10,19 +10,19 @@ Parquet to PATH (which must not exist yet) or prints its first N rows.
 from __future__ import annotations
 
 import argparse
-import os
 import sys
 
+from pyspark.sql import SparkSession
+
 from teleflow.plans.registry import JOBS
 from teleflow.session import build_session, recommended_conf
 
 
-def folder_bytes(folder: str) -> int:
-    """Total size of the files below a local or mounted folder."""
-    total = 0
-    for root, _dirs, files in os.walk(folder):
-        total += sum(os.path.getsize(os.path.join(root, f)) for f in files)
-    return total
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files below a folder on any storage that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getContentSummary(path).getLength()
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -44,11 +44,12 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(JOBS)))
         return 0
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
-    if args.cores:
-        conf.update(recommended_conf(folder_bytes(args.folder), args.cores))
     spark = build_session(f"teleflow-{args.job}", master=args.master, conf=conf)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    if args.cores:
+        for name, value in recommended_conf(folder_bytes(spark, args.folder), args.cores).items():
+            spark.conf.set(name, value)
     result = JOBS[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -30,14 +30,15 @@ FIRST_PRINTABLE_MS = -62135596800000
 LAST_PRINTABLE_MS = 253402300799999
 
 
-def format_epoch_ms(ms, pattern: str = "yyyy-MM-dd HH:mm:ss", zone: str = "UTC") -> Column:
-    """Render epoch milliseconds as wall-clock text in ``zone``, whatever the
-    session time zone: the instant is shifted to ``zone`` and the session's
-    own offset (``current_timezone()``) is taken back out before formatting.
-    Fractions are dropped, not rounded, unless the pattern asks for them.
-    Null, and instants outside years 0001-9999, give null.
+def format_epoch_ms(ms, zone: str = "UTC") -> Column:
+    """Render epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in ``zone``.
+
+    The value becomes a timestamp without a zone, so the session time zone and
+    its clock changes play no part. Fractions are dropped, not rounded. Null,
+    and instants outside years 0001-9999, give null.
     """
     m = _col(ms)
-    ts = F.from_utc_timestamp(F.timestamp_millis(m), zone)
-    text = F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
-    return F.when(m.between(F.lit(FIRST_PRINTABLE_MS), F.lit(LAST_PRINTABLE_MS)), text)
+    inside = F.when(m.between(F.lit(FIRST_PRINTABLE_MS), F.lit(LAST_PRINTABLE_MS)), m)
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = origin + F.make_dt_interval(secs=F.floor(inside / 1000).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string")

@@ -2,7 +2,7 @@
 
 import os
 
-from teleflow.__main__ import main
+from teleflow.__main__ import folder_bytes, main
 from teleflow.plans.registry import JOBS
 
 
@@ -17,3 +17,9 @@ def test_run_writes_parquet(spark, sf_small, scratch):
     written = spark.read.parquet(out)
     expected = JOBS["calls_per_station"](spark, sf_small)
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_folder_size_of_a_uri(spark, scratch):
+    with open(os.path.join(scratch, "part"), "wb") as file:
+        file.write(bytes(1234))
+    assert folder_bytes(spark, f"file://{scratch}") == folder_bytes(spark, scratch) == 1234

@@ -213,6 +213,17 @@ def test_push_lines_keeps_every_line(spark, sf_small, scratch):
     assert sorted(pushed) == sorted(r.value for r in lines.collect())
 
 
+def test_late_row_of_a_later_batch_with_state_at_a_uri(spark, scratch):
+    from teleflow.streaming.enrich import start_late_tolerant_counts
+    # Made up: the second batch holds one call from 100 s before the first.
+    for seq, second in ((1, 200), (2, 100)):
+        call = spark.createDataFrame([(seq, "s", "a", "b", "success", 1000 * second, 1)], CALL_SCHEMA)
+        call.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "in"))
+        stream = landed_files(spark, os.path.join(scratch, "in"), CALL_SCHEMA, max_files_per_trigger=1)
+        run_to_end(start_late_tolerant_counts(stream, *(f"file://{scratch}/{name}" for name in ("counts", "late", "state", "ck"))))
+    assert [row.seq for row in spark.read.parquet(os.path.join(scratch, "late")).collect()] == [2]
+
+
 def test_stream_late_tolerant_counts_equal_batch(spark, sf_small, scratch):
     from teleflow.operators import lateness as L
     from teleflow.operators.routing import successes
