@@ -27,8 +27,11 @@ from teleflow.llm.storage import stored
 MIN_WORDS = 5
 #: Edit distance of two linked lines, as a share of the longer one, at most.
 MAX_DISTANCE = 0.25
+#: Fingerprints that differ in up to ``RADIUS`` bits always meet. Others may meet
+#: by chance; those within ``MOST_BITS`` are still compared.
 RADIUS = 3
 BLOCKS = 5
+MOST_BITS = 8
 
 NORMAL = tx.ASCII_LOWER.copy()
 NORMAL[[code for code in range(33, 127) if not chr(code).isalnum()]] = 0x20
@@ -46,12 +49,12 @@ def line_words(part: tx.Texts) -> tuple[np.ndarray, tx.Spans, tx.Spans, np.ndarr
     return data, lines, words, np.flatnonzero(last - first >= MIN_WORDS), np.append(first, last[-1:])
 
 
-def line_marks(part: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, number within the text, hash and SimHash of every line with enough words."""
+def line_marks(part: tx.Texts) -> tuple[np.ndarray, ...]:
+    """Text, number within the text, hash, SimHash and length of every line with enough words."""
     data, lines, words, chosen, first = line_words(part)
     hashes = tx.span_hashes(data, words.starts, words.ends)
     if not len(chosen):
-        return chosen, chosen, chosen.astype(np.uint64), chosen.astype(np.uint64)
+        return chosen, chosen, chosen.astype(np.uint64), chosen.astype(np.uint64), chosen
     filled = np.flatnonzero(np.diff(first))
     sizes = np.diff(first)[filled]
     place = np.arange(len(hashes)) - np.repeat(first[filled], sizes)
@@ -60,7 +63,8 @@ def line_marks(part: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     prints = np.packbits(2 * votes > sizes[:, None], axis=1).view(np.uint64).ravel()
     at = np.searchsorted(filled, chosen)
     owners = lines.owners[chosen]
-    return owners, chosen - lines.firsts[owners], tx.mix(whole[at]), prints[at]
+    letters = tx.span_sums(tx.code_points(data) & tx.not_space(data), lines.starts[chosen], lines.ends[chosen])
+    return owners, chosen - lines.firsts[owners], tx.mix(whole[at]), prints[at], letters + sizes[at] - 1
 
 
 def normal_lines(documents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def normal_lines(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch.column(0)):
-                owners, numbers, hashes, _ = line_marks(part)
+                owners, numbers, hashes, *_ = line_marks(part)
                 if len(hashes):
                     _, once = np.unique(hashes, return_index=True)
                     hit = once[known.value.has(hashes[once])]
@@ -108,20 +112,23 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch.column(1)):
-                owners, numbers, hashes, prints = line_marks(part)
+                owners, numbers, hashes, prints, lengths = line_marks(part)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(owners + part.first)), pa.array(numbers, pa.int32()),
-                    pa.array(hashes.view(np.int64)), pa.array(prints.view(np.int64))], ["key", "number", "node", "print"])
+                    pa.array(hashes.view(np.int64)), pa.array(prints.view(np.int64)),
+                    pa.array(lengths, pa.int32())], ["key", "number", "node", "print", "length"])
 
     kind = documents.schema["key"].dataType.simpleString()
-    lines = stored(documents.select("key", "text").mapInArrow(marked, f"key {kind}, number int, node bigint, print bigint"), "lines")
-    nodes = lines.groupBy("node").agg(F.first("print").alias("print"), F.count(F.lit(1)).alias("weight"), F.lit(1).alias("size"))
+    lines = stored(documents.select("key", "text").mapInArrow(marked, f"key {kind}, number int, node bigint, print bigint, length int"), "lines")
+    nodes = lines.groupBy("node").agg(F.first("print").alias("print"), F.first("length").alias("length"), F.count(F.lit(1)).alias("weight"))
     nodes = stored(nodes, "distinct-lines")
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in block_masks(BLOCKS)]
     masks = [sum(choice) for choice in combinations(signed, BLOCKS - RADIUS)]
     lists = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])
-    entries = nodes.select("node", F.explode(lists).alias("entry"), F.lit(1).alias("reach"))
-    groups = linked_groups(entries, nodes, compare_lines(documents), F.lit(True))
+    entries = nodes.select("node", F.explode(lists).alias("entry"), F.col("length").alias("reach"))
+    near = F.bit_count(F.col("x_size").bitwiseXOR(F.col("y_size"))) <= MOST_BITS
+    near &= F.abs(F.col("x_reach") - F.col("y_reach")) <= MAX_DISTANCE * F.greatest("x_reach", "y_reach")
+    groups = linked_groups(entries, nodes.withColumnRenamed("print", "size"), compare_lines(documents), near)
     owned = lines.join(groups, "node", "left").select("key", "number", F.coalesce("component", "node").alias("line_group"))
     kept = (owned.groupBy("line_group").agg(F.min(F.struct("key", "number")).alias("kept"), F.count(F.lit(1)).alias("copies"))
             .where("copies > 1").select("line_group", "kept"))

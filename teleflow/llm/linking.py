@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from teleflow.llm.bloom import passes_filter
 from teleflow.llm.storage import stored
 
 #: Rounds in which the nodes of a list are compared with one leader only.
@@ -57,8 +58,10 @@ def linked_groups(entries: DataFrame, nodes: DataFrame, compare: Callable[[DataF
     only. So a large group of copies costs a few comparisons per copy, and no
     link that could join two components is missed.
     """
-    lists = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = stored(entries.join(lists.select("entry"), "entry")
+    lists = stored(entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                   .where("low < high").select("entry"), "lists")
+    passes = passes_filter(lists, "entry")
+    shared = stored(entries.where(passes(F.col("entry"))).join(lists, "entry")
                     .groupBy("entry", "node").agg(F.max("reach").alias("reach"))
                     .join(nodes.select("node", "size", "weight"), "node"), "shared-lists")
     keep_linked = compare(shared.select("node").distinct())
