@@ -119,7 +119,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                     pa.array(lengths, pa.int32())], ["key", "number", "node", "print", "length"])
 
     kind = documents.schema["key"].dataType.simpleString()
-    lines = stored(documents.select("key", "text").mapInArrow(marked, f"key {kind}, number int, node bigint, print bigint, length int"), "lines")
+    schema = f"key {kind}, number int, node bigint, print bigint, length int"
+    lines = stored(documents.select("key", "text").mapInArrow(marked, schema), "lines")
     nodes = lines.groupBy("node").agg(F.first("print").alias("print"), F.first("length").alias("length"), F.count(F.lit(1)).alias("weight"))
     nodes = stored(nodes, "distinct-lines")
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in block_masks(BLOCKS)]
