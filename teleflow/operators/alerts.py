@@ -17,12 +17,13 @@ failures split into independent *bursts* (consecutive failures less than
 next one is armed by the first failure at or after the previous due time),
 and only the chain's last timer can be cancelled, by the row that follows the
 burst. Bursts are found with the chunked neighbour and running-sum operators
-of :mod:`teleflow.operators.sequence`. The failures are then hash-partitioned
-by (key, burst), sorted within each partition, and walked once in arrival
-order by a pandas function that carries a single pending timer from one Arrow
-batch to the next, so a burst is streamed through, never gathered. A burst
-with more rows than one chunk is instead resolved in parallel by pointer
-doubling (:mod:`teleflow.operators.chains`).
+of :mod:`teleflow.operators.sequence`. A burst shorter than ``delay`` arms one
+timer only, so a grouped aggregate settles it. The failures of longer bursts
+are hash-partitioned by (key, burst), sorted within each partition, and walked
+once in arrival order by a pandas function that carries a single pending timer
+from one Arrow batch to the next, so a burst is streamed through, never
+gathered. A long burst with more rows than one chunk is instead resolved in
+parallel by pointer doubling (:mod:`teleflow.operators.chains`).
 
 A redelivered copy of a row (same key, time and seq) never changes a timer:
 the first copy already fired, armed or cancelled it. Copies are dropped up
@@ -39,9 +40,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teleflow.operators.chains import chain_alerts
-from teleflow.operators.sequence import (
-    DEFAULT_ROWS_PER_CHUNK, SINGLE_CHUNK, chunk_width, running_aggregate, with_neighbors,
-)
+from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, running_aggregate, with_neighbors
+from teleflow.session import stored
 
 # The pandas functions below run on executors; shipping this module's code
 # with them means executors need pandas but not this package installed.
@@ -97,12 +97,9 @@ def _alerts_frame(keys, alerts, fails) -> pd.DataFrame:
 
 
 def _numbered_fails(events: DataFrame, key: str, time_col: str, type_col: str, fail_value: str,
-                    gap_ms: int, order: str, rows_per_chunk: int | None):
-    """Failures with their burst number per key and what follows each one.
-
-    Returns the failures (columns key, t, seq, burst, has_next, next_t,
-    next_is_fail, ...) and the chunk width used.
-    """
+                    gap_ms: int, order: str, rows_per_chunk: int | None) -> DataFrame:
+    """Failures with their burst number per key and what follows each one
+    (columns key, t, seq, burst, has_next, next_t, next_is_fail, ...)."""
     keyed = events.filter(F.col(key).isNotNull())
     width = chunk_width(keyed, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     rows = (keyed
@@ -114,9 +111,7 @@ def _numbered_fails(events: DataFrame, key: str, time_col: str, type_col: str, f
     fails = n.filter(F.col("is_fail")).withColumn(
         "_start", (~F.col("has_prev") | ~F.col("prev_is_fail")
                    | (F.col("t") - F.col("prev_t") >= F.lit(gap_ms))).cast("int"))
-    fails = running_aggregate(fails, ["key"], ["t", "seq"], "_start", "sum", "burst",
-                              width=width)
-    return fails, width
+    return running_aggregate(fails, ["key"], ["t", "seq"], "_start", "sum", "burst", width=width)
 
 
 def failure_bursts(events: DataFrame, key: str, time_col: str, type_col: str,
@@ -124,8 +119,7 @@ def failure_bursts(events: DataFrame, key: str, time_col: str, type_col: str,
                    rows_per_chunk: int | None = None) -> DataFrame:
     """One row per burst: ``key``, ``burst_start``, ``burst_end`` and
     ``failures`` (distinct failures; a redelivered copy counts once)."""
-    fails, _ = _numbered_fails(events, key, time_col, type_col, fail_value, gap_ms, order,
-                               rows_per_chunk)
+    fails = _numbered_fails(events, key, time_col, type_col, fail_value, gap_ms, order, rows_per_chunk)
     return fails.groupBy("key", "burst").agg(
         F.min("t").alias("burst_start"), F.max("t").alias("burst_end"),
         F.count(F.lit(1)).alias("failures")).drop("burst")
@@ -136,30 +130,32 @@ def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
                    rows_per_chunk: int | None = None, force_chains: bool = False) -> DataFrame:
     """One row per fired alert: ``key``, ``alert_time`` (due time) and
     ``fail_time`` (the failure that armed it). Rows with a null key are
-    ignored. Bursts with more rows than one chunk are resolved in parallel by
-    :func:`teleflow.operators.chains.chain_alerts` (``force_chains`` sends
+    ignored. Long bursts with more rows than one chunk are resolved in parallel
+    by :func:`teleflow.operators.chains.chain_alerts` (``force_chains`` sends
     every burst there, for testing)."""
-    fails, width = _numbered_fails(events, key, time_col, type_col, fail_value, delay_ms, order,
-                                   rows_per_chunk)
-    fails = fails.select("key", "burst", "t", "seq", "has_next",
-                         F.coalesce(F.col("next_is_fail"), F.lit(False)).alias("next_is_fail"), "next_t")
-    limit = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    if width == SINGLE_CHUNK and not force_chains:
-        # The whole input fits in one chunk, so every burst does too.
-        return _walk(fails, delay_ms).withColumnRenamed("key", key)
-    fails = fails.checkpoint(eager=True)
-    sizes = fails.groupBy("key", "burst").agg(F.count(F.lit(1)).alias("rows"))
-    big = sizes.filter(F.col("rows") > F.lit(0 if force_chains else limit))
-    largest = big.agg(F.max("rows")).first()[0]
-    if not largest:
-        return _walk(fails, delay_ms).withColumnRenamed("key", key)
-    small = _walk(fails.join(big, ["key", "burst"], "left_anti"), delay_ms)
-    long = chain_alerts(fails.join(big, ["key", "burst"], "left_semi"), delay_ms, int(largest),
-                        rows_per_chunk)
-    return small.unionByName(long).withColumnRenamed("key", key)
+    fails = _numbered_fails(events, key, time_col, type_col, fail_value, delay_ms, order, rows_per_chunk)
+    fails = stored(fails.select("key", "burst", "t", "seq", "has_next",
+                                F.coalesce("next_is_fail", F.lit(False)).alias("next_is_fail"), "next_t"), "failures")
+    ends = ~F.col("has_next") | ~F.col("next_is_fail") | (F.col("next_t") - F.col("t") >= delay_ms)
+    bursts = fails.groupBy("key", "burst").agg(
+        F.min("t").alias("fail_time"), F.max("t").alias("last"), F.count(F.lit(1)).alias("rows"),
+        F.max(F.when(ends & F.col("has_next") & ~F.col("next_is_fail"), F.col("next_t"))).alias("other_time"))
+    due = F.col("fail_time") + delay_ms
+    short = F.lit(not force_chains) & (F.col("last") < due)
+    settled = (bursts.filter(short & (F.col("other_time").isNull() | (F.col("other_time") >= due)))
+               .select("key", due.alias("alert_time"), "fail_time"))
+    long = bursts.filter(~short).select("key", "burst", "rows")
+    limit = 0 if force_chains else rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
+    walked = _walk(fails.join(long.filter(F.col("rows") <= limit), ["key", "burst"], "left_semi"), delay_ms)
+    alerts = settled.unionByName(walked)
+    largest = long.agg(F.max("rows")).first()[0] or 0
+    if largest > limit:
+        giant = fails.join(long.filter(F.col("rows") > limit), ["key", "burst"], "left_semi")
+        alerts = alerts.unionByName(chain_alerts(giant, delay_ms, int(largest), rows_per_chunk))
+    return alerts.withColumnRenamed("key", key)
 
 
 def _walk(fails: DataFrame, delay_ms: int) -> DataFrame:
-    """Bursts walked one sorted pass each (see :func:`_fold_sorted_bursts`)."""
+    """Bursts walked in one sorted pass each (see :func:`_fold_sorted_bursts`)."""
     walk = fails.repartition("key", "burst").sortWithinPartitions("key", "burst", "t", "seq")
     return walk.mapInPandas(lambda batches: _fold_sorted_bursts(batches, delay_ms), ALERT_SCHEMA)

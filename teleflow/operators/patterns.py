@@ -4,9 +4,7 @@ A match is ``len(steps)`` consecutive rows of one key (in time, then seq,
 order) where the i-th row satisfies the i-th step condition and the last row
 comes less than ``within`` after the first. Matches may overlap.
 
-When the input is larger than one chunk of rows, rows are cut into time
-chunks of at least ``within``; every chunk also
-receives a copy of the rows that fall in the first ``within`` of the next
+Rows are cut into time chunks of at least ``within``; every chunk also receives a copy of the rows that fall in the first ``within`` of the next
 chunk (a halo), so each match starting in a chunk lies wholly inside that
 chunk plus its halo. The following rows are then read with ``lead`` inside
 each (key, chunk) partition, so a key with a large share of the rows is
@@ -21,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, SINGLE_CHUNK, chunk_width
+from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width
 
 
 def adjacent_matches(df: DataFrame, key: str, time_col: str, order: str,
@@ -33,16 +31,12 @@ def adjacent_matches(df: DataFrame, key: str, time_col: str, order: str,
         width = chunk_width(df, time_col, rows_per_chunk)
     flags = [F.coalesce(s, F.lit(False)).alias(f"_ok{i}") for i, s in enumerate(steps)]
     base = df.select(key, time_col, order, *[c for c in columns if c not in (key, time_col, order)], *flags)
-    if width == SINGLE_CHUNK:
-        # Everything fits in one chunk: one window per key, no halo.
-        rows = base.withColumn("_chunk", F.lit(0)).withColumn("_halo", F.lit(False))
-    else:
-        width = max(int(width), int(within))
-        own = F.floor(F.col(time_col) / F.lit(width))
-        native = base.withColumn("_chunk", own).withColumn("_halo", F.lit(False))
-        in_head = F.col(time_col) - own * F.lit(width) < F.lit(within)
-        halo = base.filter(in_head).withColumn("_chunk", own - 1).withColumn("_halo", F.lit(True))
-        rows = native.unionByName(halo)
+    width = max(int(width), int(within))
+    own = F.floor(F.col(time_col) / F.lit(width))
+    native = base.withColumn("_chunk", own).withColumn("_halo", F.lit(False))
+    in_head = F.col(time_col) - own * F.lit(width) < F.lit(within)
+    halo = base.filter(in_head).withColumn("_chunk", own - 1).withColumn("_halo", F.lit(True))
+    rows = native.unionByName(halo)
     w = Window.partitionBy(key, "_chunk").orderBy(time_col, order)
     row = F.struct(*[F.col(c) for c in dict.fromkeys([*columns, time_col])])
     n = len(steps)

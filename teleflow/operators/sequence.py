@@ -16,15 +16,15 @@ follow, all plain DataFrame operations:
 3. join that back on (key, chunk) and finish with a window partitioned by
    (key, chunk), which reuses the join's partitioning.
 
-Chunk boundaries come from a rule, not from the data's content: the width of
-the order range per chunk is chosen so that the whole table has about
-``rows_per_chunk`` rows per chunk on average (one small aggregate job reads
-the column's minimum, maximum and count). Any monotone chunking gives the same
-results; the width only bounds the work per task. When a keyed input holds
-no more than ``rows_per_chunk`` rows it is one chunk, and the operators use a
-plain window over the key instead, which gives the same result with less
-work; a width of :data:`SINGLE_CHUNK` asks for that path directly. Unkeyed
-inputs are always chunked, since the chunk is their only partitioning.
+Chunks are equal ranges of the order column. Their width comes from counted
+rows: percentiles of the column show where its rows lie densest, and there a
+chunk holds about ``rows_per_chunk`` rows. A few far-off values, such as clocks
+that were reset, thus end up in chunks of their own and do not widen the
+others. Any chunking gives the same results; the width only bounds the work
+per task, and the same steps run at every input size.
+
+Rows are grouped and joined by one struct of the key columns. It is never null
+itself, so rows with null keys stay and form a key of their own.
 """
 
 from __future__ import annotations
@@ -36,45 +36,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_CHUNK = 500_000
-SINGLE_CHUNK = 0
 CHUNK = "_chunk"
+KEY = "_key"
 
 
 def chunk_width(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                 keyed: bool = True) -> int:
-    """Width of ``column`` ranges that hold about ``rows_per_chunk`` rows.
+    """Width of ``column`` ranges that hold about ``rows_per_chunk`` rows where
+    the column is densest, and fewer elsewhere.
 
-    For keyed computations, :data:`SINGLE_CHUNK` is returned when all rows fit
-    in one chunk (a window per key is then enough). Unkeyed computations are
-    always chunked, into at least two chunks per core, because their only
+    Unkeyed computations get at least two chunks per core, because their only
     partitioning is the chunk.
     """
-    stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
-                   F.count(F.col(column)).alias("n")).first()
-    n = int(stats["n"]) if stats is not None and stats["n"] else 0
-    if keyed and n <= rows_per_chunk:
-        return SINGLE_CHUNK
+    shares = [i / 100 for i in range(101)]
+    stats = df.agg(F.percentile_approx(column, shares).alias("marks"), F.count(column).alias("n")).first()
+    n = int(stats["n"])
     if n == 0:
         return 1
     if not keyed:
         cores = df.sparkSession.sparkContext.defaultParallelism
         rows_per_chunk = min(rows_per_chunk, max(1, -(-n // (2 * cores))))
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, -(-span * rows_per_chunk // n))
+    marks = [int(mark) for mark in stats["marks"]]
+    steps = [after - before for before, after in zip(marks, marks[1:]) if after > before]
+    return max(1, -(-min(steps, default=1) * 100 * rows_per_chunk // n))
 
 
-def with_chunk(df: DataFrame, column: str, width: int) -> DataFrame:
-    """Add the chunk number: a non-decreasing function of ``column`` (a null
-    value sorts first, so it goes to a chunk before all others). The column is
+def with_chunk(df: DataFrame, keys: Sequence[str], column: str, width: int) -> tuple[DataFrame, list[str]]:
+    """Add the key struct and the chunk number, and name the columns added.
+
+    The chunk is a non-decreasing function of ``column`` (a null value sorts
+    first, so it goes to a chunk before all others). Both columns are
     non-nullable, so the optimizer infers no null filter on one side of the
-    join back only, and both uses of the input plan the same way and share
-    their shuffle."""
+    join back only, and both uses of the input share their shuffle."""
     chunk = F.coalesce(F.floor(F.col(column) / F.lit(width)), F.lit(-(2 ** 63)))
-    return df.withColumn(CHUNK, chunk)
+    added = {KEY: F.struct(*keys)} if keys else {}
+    added[CHUNK] = chunk
+    return df.withColumns(added), list(added)
 
 
 def _resolve_width(df, keys, order, width, rows_per_chunk):
-    if width is not None and not (width == SINGLE_CHUNK and not keys):
+    if width is not None:
         return width
     return chunk_width(df, order[0], rows_per_chunk or DEFAULT_ROWS_PER_CHUNK, keyed=bool(keys))
 
@@ -90,24 +91,15 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     key's rows up to this one in ``order`` (this row included when
     ``inclusive``). Sums and counts start at 0; max and min are null until a
     non-null value is seen. Rows equal in ``order`` are taken in some order,
-    so they should be identical copies or the order should be unique. Key
-    columns must hold no nulls (filter or fill them first): the chunked path
-    joins on them.
+    so they should be identical copies or the order should be unique. Rows
+    with null keys are kept and count as one key.
     """
     width = _resolve_width(df, keys, order, width, rows_per_chunk)
     v = F.col(value) if isinstance(value, str) else value
     part, merge = _PART[how], _MERGE[how]
-    if width == SINGLE_CHUNK:
-        rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, 0 if inclusive else -1)
-        total = part(v).over(rows)
-        if how in ("sum", "count"):
-            total = F.coalesce(total, F.lit(0))
-        return df.withColumn(out, total)
-    chunk_key = [*keys, CHUNK]
-    d = with_chunk(df, order[0], width)
+    d, chunk_key = with_chunk(df, keys, order[0], width)
     per_chunk = d.groupBy(*chunk_key).agg(part(v).alias("_part"))
-    chunks = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = Window.partitionBy(*chunk_key[:-1]).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_chunk.select(*chunk_key, merge("_part").over(chunks).alias("_before"))
     rows = Window.partitionBy(*chunk_key).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
@@ -118,7 +110,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         total = F.greatest(F.col("_before"), within)
     else:
         total = F.least(F.col("_before"), within)
-    return d.join(prefix, chunk_key).withColumn(out, total).drop(CHUNK, "_before")
+    return d.join(prefix, chunk_key).withColumn(out, total).drop(*chunk_key, "_before")
 
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -128,16 +120,12 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Add, per key in ``order``, the values of ``columns`` on the previous row
     (``prev_<c>``) and/or the next row (``next_<c>``), plus flags
     ``has_prev`` / ``has_next``; with ``first``, the key's first row values
-    (``first_<c>``) and ``is_first`` for that row. As for
-    :func:`running_aggregate`, key columns must hold no nulls.
+    (``first_<c>``) and ``is_first`` for that row. Rows with null keys are kept and count as one key.
     """
     width = _resolve_width(df, keys, order, width, rows_per_chunk)
-    if width == SINGLE_CHUNK:
-        return _neighbors_one_chunk(df, keys, order, columns, previous, following, first)
-    chunk_key = [*keys, CHUNK]
-    d = with_chunk(df, order[0], width)
+    d, chunk_key = with_chunk(df, keys, order[0], width)
     edges = d.groupBy(*chunk_key).agg(*_edge_aggregates(d, order, columns))
-    wk = Window.partitionBy(*keys).orderBy(CHUNK)
+    wk = Window.partitionBy(*chunk_key[:-1]).orderBy(CHUNK)
     sel = [*chunk_key]
     if previous or first:
         sel.append(F.lag("_tail").over(wk).alias("_prev_tail"))
@@ -169,7 +157,7 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         out = out.withColumn("is_first", ~F.col("has_prev"))
         if not previous:
             out = out.drop("has_prev")
-    return out.drop(CHUNK, "_prev_tail", "_next_head", "_key_head")
+    return out.drop(*chunk_key, "_prev_tail", "_next_head", "_key_head")
 
 
 _FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
@@ -195,30 +183,6 @@ def _edge_aggregates(d: DataFrame, order: Sequence[str], columns: Sequence[str])
     return [F.min_by(row, rank).alias("_head"), F.max_by(row, rank).alias("_tail")]
 
 
-def _neighbors_one_chunk(df, keys, order, columns, previous, following, first):
-    w = Window.partitionBy(*keys).orderBy(*order)
-    new_cols: dict[str, Column] = {}
-    if previous or first:
-        new_cols["has_prev"] = F.row_number().over(w) > 1
-    if previous:
-        for c in columns:
-            new_cols[f"prev_{c}"] = F.lag(c).over(w)
-    if following:
-        new_cols["has_next"] = F.lead(F.lit(1)).over(w).isNotNull()
-        for c in columns:
-            new_cols[f"next_{c}"] = F.lead(c).over(w)
-    if first:
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        for c in columns:
-            new_cols[f"first_{c}"] = F.first(c).over(whole)
-    out = df.withColumns(new_cols)
-    if first:
-        out = out.withColumn("is_first", ~F.col("has_prev"))
-        if not previous:
-            out = out.drop("has_prev")
-    return out
-
-
 def running_count_desc_position(df: DataFrame, order: str, out: str = "position",
                                 width: int | None = None,
                                 rows_per_chunk: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +54,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` to a fresh folder below the checkpoint root and read it
+    back, so that it is computed once and outlives lost executors."""
+    folder = fresh_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def recommended_conf(input_bytes: int, total_cores: int,
                      target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Partition settings for a run over ``input_bytes`` of Parquet on

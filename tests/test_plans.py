@@ -40,7 +40,7 @@ def test_chunked_running_total_plan(spark, sf_small):
     windows = [line for line in plan_text(out).splitlines() if "Window [" in line]
     assert len(windows) == 2
     for line in windows:
-        # Every window is partitioned by the station: per chunk for the rows,
-        # per station over the small chunk table.
+        # Every window is partitioned by the key, here the station: per chunk
+        # for the rows, per station over the small chunk table.
         partition = re.search(r"\], \[([^\]]*)\], \[[^\]]*\]$", line.strip())
-        assert partition and "sid" in partition.group(1), line
+        assert partition and "_key" in partition.group(1), line

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from teleflow.operators.sequence import SINGLE_CHUNK, running_aggregate, with_neighbors
+from teleflow.operators.sequence import chunk_width, running_aggregate, with_neighbors
 from tests.compare import assert_same_rows
 
 
@@ -51,7 +51,7 @@ def brute_running(rows, keyed, how, inclusive):
     return out
 
 
-@pytest.mark.parametrize("width", [SINGLE_CHUNK, 1, 7, 100, 10_000])
+@pytest.mark.parametrize("width", [None, 1, 7, 100, 10_000])
 @pytest.mark.parametrize("keyed", [True, False])
 @pytest.mark.parametrize("how,inclusive", [("sum", True), ("count", True), ("max", True), ("max", False)])
 def test_running_aggregate(spark, width, keyed, how, inclusive):
@@ -77,7 +77,7 @@ def brute_neighbors(rows):
     return out
 
 
-@pytest.mark.parametrize("width", [SINGLE_CHUNK, 1, 13, 500, 100_000])
+@pytest.mark.parametrize("width", [None, 1, 13, 500, 100_000])
 def test_with_neighbors(spark, width):
     # Distinct (t, seq) per key so that neighbours are well defined.
     rows = list({(k, s, t): (k, s, t, v) for k, s, t, v in make_rows()}.values())
@@ -88,3 +88,20 @@ def test_with_neighbors(spark, width):
     assert_same_rows(got, brute_neighbors(rows), f"width={width}")
     firsts = out.filter("is_first").count()
     assert firsts == len({r[0] for r in rows})
+
+
+def test_null_keys_stay(spark):
+    df = spark.createDataFrame([(None, 1, 1, 5), ("a", 2, 2, 6), (None, 3, 3, 7)], SCHEMA)
+    totals = running_aggregate(df, ["k"], ["seq"], "v", "sum", "r").select("k", "seq", "r").collect()
+    assert_same_rows(totals, [(None, 1, 5), ("a", 2, 6), (None, 3, 12)])
+    previous = with_neighbors(df, ["k"], ["seq"], ["v"]).select("k", "seq", "prev_v").collect()
+    assert_same_rows(previous, [(None, 1, None), ("a", 2, None), (None, 3, 5)])
+
+
+def test_far_off_values_do_not_widen_chunks(spark):
+    # Rows a second apart, and a few from clocks that were reset decades ago.
+    times = spark.range(20_000).selectExpr("if(id % 4000 = 0, id, 1700000000000 + id * 1000) as t")
+    width = chunk_width(times, "t", 200)
+    sizes = [row["count"] for row in times.groupBy(F.floor(F.col("t") / width)).count().collect()]
+    assert max(sizes) <= 400
+    assert len(sizes) <= 200
