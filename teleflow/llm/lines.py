@@ -28,10 +28,9 @@ MIN_WORDS = 5
 #: Edit distance of two linked lines, as a share of the longer one, at most.
 MAX_DISTANCE = 0.25
 #: Fingerprints that differ in up to ``RADIUS`` bits always meet. Others may meet
-#: by chance; those within ``MOST_BITS`` are still compared.
+#: by chance, and are compared too.
 RADIUS = 3
 BLOCKS = 5
-MOST_BITS = 8
 
 NORMAL = tx.ASCII_LOWER.copy()
 NORMAL[[code for code in range(33, 127) if not chr(code).isalnum()]] = 0x20
@@ -127,8 +126,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     masks = [sum(choice) for choice in combinations(signed, BLOCKS - RADIUS)]
     lists = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])
     entries = nodes.select("node", F.explode(lists).alias("entry"), F.col("length").alias("reach"))
-    near = F.bit_count(F.col("x_size").bitwiseXOR(F.col("y_size"))) <= MOST_BITS
-    near &= F.abs(F.col("x_reach") - F.col("y_reach")) <= MAX_DISTANCE * F.greatest("x_reach", "y_reach")
+    near = F.abs(F.col("x_reach") - F.col("y_reach")) <= MAX_DISTANCE * F.greatest("x_reach", "y_reach")
     groups = linked_groups(entries, nodes.withColumnRenamed("print", "size"), compare_lines(documents), near)
     owned = lines.join(groups, "node", "left").select("key", "number", F.coalesce("component", "node").alias("line_group"))
     kept = (owned.groupBy("line_group").agg(F.min(F.struct("key", "number")).alias("kept"), F.count(F.lit(1)).alias("copies"))

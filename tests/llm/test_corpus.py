@@ -86,6 +86,13 @@ def test_repeated_lines_go(spark):
         0: (f"{own}\n{shared}", 0), 1: ("short line", 1), 2: (None, 0), 3: ("", 0), 4: ("short line", 0)}
 
 
+def test_lines_that_meet_are_compared(spark):
+    words = prose(1, 12)
+    edited = [*words[:5], "butb", *words[6:]]
+    found = lines.deduplicate_lines(documents(spark, [" ".join(words), " ".join(edited)]))
+    assert {row.doc_id: row.removed_lines for row in found.collect()} == {0: 0, 1: 1}
+
+
 def test_secrets_are_found_and_masked(spark):
     # Credentials made up for this test.
     texts = ["é password = hunter22, bye", "token: abc", None, "", "AKIA" + "Z" * 16 + " " + "0f" * 12]
