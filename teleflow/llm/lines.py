@@ -1,14 +1,14 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared in normal form: lower case, digits as 0, punctuation as
-spaces. Near copies are found by SimHash: fingerprints within the radius agree
-on some choice of blocks. An edit distance then verifies each pair.
+spaces. Near copies are found by MinHash over their words: two lines that have
+most words in common agree on some band of minima. An edit distance then
+verifies each pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,6 @@ from pyspark.sql.types import StringType
 
 from teleflow.llm import texts as tx
 from teleflow.llm.bloom import build_filter
-from teleflow.llm.fingerprints import block_masks
 from teleflow.llm.linking import linked_groups
 from teleflow.llm.storage import stored
 
@@ -27,10 +26,15 @@ from teleflow.llm.storage import stored
 MIN_WORDS = 5
 #: Edit distance of two linked lines, as a share of the longer one, at most.
 MAX_DISTANCE = 0.25
-#: Fingerprints that differ in up to ``RADIUS`` bits always meet. Others may meet
-#: by chance, and are compared too.
-RADIUS = 3
-BLOCKS = 5
+#: Lines meet if they agree on all minima of a band; of pairs with 60 % of their
+#: weighted words in common, 99.9 % do. Lines at ``MAX_DISTANCE`` have about
+#: that much in common if whole words differ, but less if letters differ in most words.
+BANDS = 32
+BAND_SIZE = 3
+#: Each byte of a word beyond ``LIGHT_BYTES`` doubles its weight, up to
+#: ``MOST_DOUBLINGS`` times, since long words are rarer.
+LIGHT_BYTES = 2
+MOST_DOUBLINGS = 4
 
 NORMAL = tx.ASCII_LOWER.copy()
 NORMAL[[code for code in range(33, 127) if not chr(code).isalnum()]] = 0x20
@@ -48,22 +52,41 @@ def line_words(part: tx.Texts) -> tuple[np.ndarray, tx.Spans, tx.Spans, np.ndarr
     return data, lines, words, np.flatnonzero(last - first >= MIN_WORDS), np.append(first, last[-1:])
 
 
-def line_marks(part: tx.Texts) -> tuple[np.ndarray, ...]:
-    """Text, number within the text, hash, SimHash and length of every line with enough words."""
+def band_hashes(hashes: np.ndarray, sizes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """One 32-bit hash per line and band, from the hashes and byte lengths of all
+    words and the number of each line's first word."""
+    words = (hashes >> np.uint64(32)).astype(np.uint32)
+    weights = np.clip(sizes - LIGHT_BYTES, 0, MOST_DOUBLINGS).astype(np.uint32)
+    factors = tx.mix(tx.powers(BANDS * BAND_SIZE + 1)[1:]).astype(np.uint32) | np.uint32(1)
+    bands = np.zeros((len(firsts), BANDS), dtype=np.uint32)
+    for band, chosen in enumerate(factors.reshape(BANDS, BAND_SIZE)):
+        whole = np.zeros(len(firsts), dtype=np.uint64)
+        for factor in chosen:
+            ranks = words * factor
+            ranks ^= ranks >> np.uint32(15)
+            ranks *= np.uint32(0x846CA68B)
+            ranks >>= weights
+            whole = tx.mix(whole + np.minimum.reduceat(ranks, firsts) + np.uint64(1))
+        bands[:, band] = whole >> np.uint64(32)
+    return bands
+
+
+def line_marks(part: tx.Texts, banded: bool = False) -> tuple[np.ndarray, ...]:
+    """Text, number within the text, hash and length of every line with enough
+    words, and if ``banded`` its band hashes."""
     data, lines, words, chosen, first = line_words(part)
     hashes = tx.span_hashes(data, words.starts, words.ends)
     if not len(chosen):
-        return chosen, chosen, chosen.astype(np.uint64), chosen.astype(np.uint64), chosen
+        return chosen, chosen, chosen.astype(np.uint64), chosen, np.zeros((0, BANDS), dtype=np.uint32)
     filled = np.flatnonzero(np.diff(first))
     sizes = np.diff(first)[filled]
     place = np.arange(len(hashes)) - np.repeat(first[filled], sizes)
     whole = np.add.reduceat(hashes * tx.powers(int(sizes.max()))[place], first[filled])
-    votes = np.add.reduceat(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), first[filled], axis=0, dtype=np.int32)
-    prints = np.packbits(2 * votes > sizes[:, None], axis=1).view(np.uint64).ravel()
     at = np.searchsorted(filled, chosen)
     owners = lines.owners[chosen]
     letters = tx.span_sums(tx.code_points(data) & tx.not_space(data), lines.starts[chosen], lines.ends[chosen])
-    return owners, chosen - lines.firsts[owners], tx.mix(whole[at]), prints[at], letters + sizes[at] - 1
+    marks = owners, chosen - lines.firsts[owners], tx.mix(whole[at]), letters + sizes[at] - 1
+    return (*marks, band_hashes(hashes, words.ends - words.starts, first[filled])[at]) if banded else marks
 
 
 def normal_lines(documents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -111,23 +134,22 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch.column(1)):
-                owners, numbers, hashes, prints, lengths = line_marks(part)
+                owners, numbers, hashes, lengths, bands = line_marks(part, banded=True)
+                offsets = np.arange(len(bands) + 1, dtype=np.int32) * BANDS
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(owners + part.first)), pa.array(numbers, pa.int32()),
-                    pa.array(hashes.view(np.int64)), pa.array(prints.view(np.int64)),
-                    pa.array(lengths, pa.int32())], ["key", "number", "node", "print", "length"])
+                    pa.array(hashes.view(np.int64)), pa.array(lengths, pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int32)))],
+                    ["key", "number", "node", "length", "bands"])
 
     kind = documents.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, number int, node bigint, print bigint, length int"
+    schema = f"key {kind}, number int, node bigint, length int, bands array<int>"
     lines = stored(documents.select("key", "text").mapInArrow(marked, schema), "lines")
-    nodes = lines.groupBy("node").agg(F.first("print").alias("print"), F.first("length").alias("length"), F.count(F.lit(1)).alias("weight"))
-    nodes = stored(nodes, "distinct-lines")
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in block_masks(BLOCKS)]
-    masks = [sum(choice) for choice in combinations(signed, BLOCKS - RADIUS)]
-    lists = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])
-    entries = nodes.select("node", F.explode(lists).alias("entry"), F.col("length").alias("reach"))
-    near = F.abs(F.col("x_reach") - F.col("y_reach")) <= MAX_DISTANCE * F.greatest("x_reach", "y_reach")
-    groups = linked_groups(entries, nodes.withColumnRenamed("print", "size"), compare_lines(documents), near)
+    nodes = stored(lines.groupBy("node").agg(F.first("length").alias("size"), F.count(F.lit(1)).alias("weight")), "distinct-lines")
+    entries = (lines.select("node", F.col("length").alias("reach"), F.posexplode("bands").alias("band", "value"))
+               .select(F.xxhash64("band", "value").alias("entry"), "node", "reach"))
+    near = F.abs(F.col("x_size") - F.col("y_size")) <= MAX_DISTANCE * F.greatest("x_size", "y_size")
+    groups = linked_groups(entries, nodes, compare_lines(documents), near)
     owned = lines.join(groups, "node", "left").select("key", "number", F.coalesce("component", "node").alias("line_group"))
     kept = (owned.groupBy("line_group").agg(F.min(F.struct("key", "number")).alias("kept"), F.count(F.lit(1)).alias("copies"))
             .where("copies > 1").select("line_group", "kept"))

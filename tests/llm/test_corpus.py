@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from teleflow.llm import licences, lines, near_duplicates, packing, pieces, secrets, urls
 
@@ -93,6 +94,25 @@ def test_lines_that_meet_are_compared(spark):
     assert {row.doc_id: row.removed_lines for row in found.collect()} == {0: 0, 1: 1}
 
 
+def test_edited_lines_meet(spark):
+    """Recall of near copies, against the edit distance of all pairs."""
+    choices, texts = random.Random(11), []
+    for size in range(5, 51):
+        for _ in range(5):
+            words = choices.choices(WORDS, k=size)
+            edited = list(words)
+            for place in choices.sample(range(size), choices.randint(1, max(1, size // 4))):
+                edited[place] = choices.choice(WORDS)
+            texts += [" ".join(words), " ".join(edited)]
+    rows = documents(spark, texts)
+    limit = "cast(floor(0.25 * greatest(length(a.text), length(b.text))) as int)"
+    near = (rows.alias("a").join(rows.alias("b"), F.expr(f"a.doc_id < b.doc_id and levenshtein(a.text, b.text, {limit}) >= 0"))
+            .select("b.doc_id").distinct().count())
+    removed = lines.deduplicate_lines(rows).where("removed_lines = 1").count()
+    assert near >= 200
+    assert 0.98 * near <= removed <= near
+
+
 def test_secrets_are_found_and_masked(spark):
     # Credentials made up for this test.
     texts = ["é password = hunter22, bye", "token: abc", None, "", "AKIA" + "Z" * 16 + " " + "0f" * 12]
