@@ -22,7 +22,7 @@ from teleflow.llm.bloom import build_filter
 from teleflow.llm.linking import linked_groups
 from teleflow.llm.storage import stored
 
-#: Shorter lines are left alone.
+#: Shorter lines are only compared for equality.
 MIN_WORDS = 5
 #: Edit distance of two linked lines, as a share of the longer one, at most.
 MAX_DISTANCE = 0.25
@@ -43,13 +43,13 @@ NORMAL[ord("0"):ord("9") + 1] = ord("0")
 
 def line_words(part: tx.Texts) -> tuple[np.ndarray, tx.Spans, tx.Spans, np.ndarray, np.ndarray]:
     """Normal form of a slice, its lines and words, and the numbers of lines
-    with enough words and of the first word of each line."""
+    with words and of the first word of each line."""
     lines = tx.line_spans(part)
     data = np.where(part.data == 0x0A, part.data, NORMAL[part.data])
     words = tx.word_spans(tx.Texts(part.first, data, part.bounds))
     first = np.searchsorted(words.starts, lines.starts)
     last = np.searchsorted(words.starts, lines.ends)
-    return data, lines, words, np.flatnonzero(last - first >= MIN_WORDS), np.append(first, last[-1:])
+    return data, lines, words, np.flatnonzero(last > first), np.append(first, last[-1:])
 
 
 def band_hashes(hashes: np.ndarray, sizes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -72,21 +72,19 @@ def band_hashes(hashes: np.ndarray, sizes: np.ndarray, firsts: np.ndarray) -> np
 
 
 def line_marks(part: tx.Texts, banded: bool = False) -> tuple[np.ndarray, ...]:
-    """Text, number within the text, hash and length of every line with enough
-    words, and if ``banded`` its band hashes."""
-    data, lines, words, chosen, first = line_words(part)
+    """Text, number within the text, hash and length of every line with words,
+    and if ``banded`` its number of words and band hashes."""
+    data, lines, words, filled, first = line_words(part)
     hashes = tx.span_hashes(data, words.starts, words.ends)
-    if not len(chosen):
-        return chosen, chosen, chosen.astype(np.uint64), chosen, np.zeros((0, BANDS), dtype=np.uint32)
-    filled = np.flatnonzero(np.diff(first))
+    if not len(filled):
+        return filled, filled, filled.astype(np.uint64), filled, filled, np.zeros((0, BANDS), dtype=np.uint32)
     sizes = np.diff(first)[filled]
     place = np.arange(len(hashes)) - np.repeat(first[filled], sizes)
     whole = np.add.reduceat(hashes * tx.powers(int(sizes.max()))[place], first[filled])
-    at = np.searchsorted(filled, chosen)
-    owners = lines.owners[chosen]
-    letters = tx.span_sums(tx.code_points(data) & tx.not_space(data), lines.starts[chosen], lines.ends[chosen])
-    marks = owners, chosen - lines.firsts[owners], tx.mix(whole[at]), letters + sizes[at] - 1
-    return (*marks, band_hashes(hashes, words.ends - words.starts, first[filled])[at]) if banded else marks
+    owners = lines.owners[filled]
+    letters = tx.span_sums(tx.code_points(data) & tx.not_space(data), lines.starts[filled], lines.ends[filled])
+    marks = owners, filled - lines.firsts[owners], tx.mix(whole), letters + sizes - 1
+    return (*marks, sizes, band_hashes(hashes, words.ends - words.starts, first[filled])) if banded else marks
 
 
 def normal_lines(documents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -134,12 +132,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch.column(1)):
-                owners, numbers, hashes, lengths, bands = line_marks(part, banded=True)
-                offsets = np.arange(len(bands) + 1, dtype=np.int32) * BANDS
+                owners, numbers, hashes, lengths, sizes, bands = line_marks(part, banded=True)
+                fuzzy = sizes >= MIN_WORDS
+                offsets = np.concatenate(([0], np.cumsum(fuzzy * BANDS))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(owners + part.first)), pa.array(numbers, pa.int32()),
                     pa.array(hashes.view(np.int64)), pa.array(lengths, pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int32)))],
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands[fuzzy].ravel().view(np.int32)))],
                     ["key", "number", "node", "length", "bands"])
 
     kind = documents.schema["key"].dataType.simpleString()
@@ -171,8 +170,9 @@ def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
 def deduplicate_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` without repeated lines, and how many each lost (``removed_lines``).
 
-    All other columns stay; only the text changes. Lines under five words are left
-    alone, so null, empty and very short texts stay as they are. A document
+    All other columns stay; only the text changes. Lines under five words count
+    as repeated only if their normal forms are equal. Lines without letters or
+    digits, such as blank ones, stay, and so do null and empty texts. A document
     that is a copy of others may be left empty. Keys must be distinct and not
     null.
     """

@@ -81,10 +81,10 @@ def test_similar_documents_match_all_pairs(spark):
 
 def test_repeated_lines_go(spark):
     shared, own = " ".join(prose(1, 12)), " ".join(prose(2, 12))
-    found = lines.deduplicate_lines(documents(spark, [f"{own}\n{shared}", f"{shared.upper()}!\nshort line", None, "", "short line"]))
+    found = lines.deduplicate_lines(documents(spark, [f"{own}\n{shared}", f"{shared.upper()}!\nshort line\n\n", None, "", "Short line.\n\nshort lines"]))
     assert found.columns == ["doc_id", "text", "removed", "removed_lines"]
     assert {row.doc_id: (row.text, row.removed_lines) for row in found.collect()} == {
-        0: (f"{own}\n{shared}", 0), 1: ("short line", 1), 2: (None, 0), 3: ("", 0), 4: ("short line", 0)}
+        0: (f"{own}\n{shared}", 0), 1: ("short line\n\n", 1), 2: (None, 0), 3: ("", 0), 4: ("\nshort lines", 1)}
 
 
 def test_lines_that_meet_are_compared(spark):
