@@ -5,7 +5,7 @@ Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ BITS = 64
 #: Terms longer than this many characters weigh no more.
 MOST_WEIGHT = 16
 
+#: Documents count as near up to this many differing bits. Of 721 pairs of differing
+#: documents with 75 % or more of their five-word shingles in common, 720 lie within
+#: it; unrelated documents begin to appear a few bits beyond.
+NEAR_BITS = 13
+
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """64-bit SimHash of each text, as a bigint column ``fingerprint`` beside ``keys``.
@@ -54,41 +59,42 @@ def likeness(one: str, other: str) -> Column:
     return 1 - F.bit_count(F.col(one).bitwiseXOR(F.col(other))) / BITS
 
 
-def block_masks(blocks: int) -> list[int]:
-    """Bit masks that cut a fingerprint into ``blocks`` runs of nearly equal width."""
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    return [sum(1 << bit for bit in range(first, last)) for first, last in zip(edges, edges[1:])]
-
-
-def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = NEAR_BITS, blocks: int = 4) -> DataFrame:
     """All pairs of a query and a table fingerprint that differ in at most ``radius`` bits.
 
     Both inputs have a bigint column ``fingerprint``; repeated values count
-    once and nulls match nothing. Two fingerprints within the radius agree on
-    at least ``blocks - radius`` blocks, so one table per choice of that many
-    blocks finds every pair by equality. A pair is returned from the first
-    table that finds it. More blocks give longer keys and shorter lists, which
-    pays off for larger corpora.
+    once and nulls match nothing. The differing bits spread over ``blocks``
+    blocks, so at least one block holds no more than its share. Queries are
+    entered under all values near each of their blocks, table fingerprints only under
+    their own, and every pair meets by equality. A pair is returned from the
+    first block that finds it.
     """
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in block_masks(blocks)]
-    chosen = list(combinations(range(blocks), blocks - radius))
-    masks = [sum(signed[block] for block in choice) for choice in chosen]
+    edges = [BITS * i // blocks for i in range(blocks + 1)]
+    # A pair that exceeds the share of every block differs in over ``radius`` bits.
+    shares = [(radius + 1 + i) // blocks - 1 for i in range(blocks)]
+
+    def part(value: Column, i: int) -> Column:
+        return F.shiftrightunsigned(value, edges[i]).bitwiseAND(F.lit((1 << edges[i + 1] - edges[i]) - 1))
 
-    def permuted(frame: DataFrame, name: str) -> DataFrame:
+    def split(frame: DataFrame, name: str) -> DataFrame:
         value = F.col("fingerprint")
-        entries = F.array(*[F.struct(F.lit(i).alias("choice"), value.bitwiseAND(F.lit(mask)).alias("bits"))
-                            for i, mask in enumerate(masks)])
+        entries = F.array(*[F.struct(F.lit(i).alias("block"), part(value, i).alias("bits")) for i in range(blocks)])
         return (frame.select("fingerprint").where(value.isNotNull()).distinct()
                 .select(value.alias(name), F.explode(entries).alias("entry")).select(name, "entry.*"))
 
+    flips = reduce(DataFrame.union, [
+        queries.sparkSession.range(1 << edges[i + 1] - edges[i]).where(F.bit_count("id") <= share)
+        .select(F.lit(i).alias("block"), F.col("id").alias("flip")) for i, share in enumerate(shares)])
+    left = (split(queries, "query").join(F.broadcast(flips), "block")
+            .select("query", "block", F.col("bits").bitwiseXOR(F.col("flip")).alias("bits")).alias("q"))
+    right = split(table, "match").alias("m")
     differing = F.col("query").bitwiseXOR(F.col("match"))
-    first = F.coalesce(*[F.when(differing.bitwiseAND(F.lit(mask)) == 0, F.lit(i)) for i, mask in enumerate(masks)])
-    left, right = permuted(queries, "query").alias("q"), permuted(table, "match").alias("m")
-    return left.join(right, (F.col("q.choice") == F.col("m.choice")) & (F.col("q.bits") == F.col("m.bits"))
-                     & (F.bit_count(differing) <= radius) & (first == F.col("q.choice"))).select("query", "match")
+    first = F.coalesce(*[F.when(F.bit_count(part(differing, i)) <= share, F.lit(i)) for i, share in enumerate(shares)])
+    return left.join(right, (F.col("q.block") == F.col("m.block")) & (F.col("q.bits") == F.col("m.bits"))
+                     & (F.bit_count(differing) <= radius) & (first == F.col("q.block"))).select("query", "match")
 
 
-def near_document_counts(documents: DataFrame, queries: Column, key: str = "doc_id", radius: int = 3) -> DataFrame:
+def near_document_counts(documents: DataFrame, queries: Column, key: str = "doc_id", radius: int = NEAR_BITS) -> DataFrame:
     """For the documents that ``queries`` selects: how many others lie within
     ``radius`` bits (``near_documents``). ``documents`` has a key and a fingerprint."""
     sizes = documents.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("size"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from teleflow.llm import licences, lines, near_duplicates, packing, pieces, secrets, urls
+from teleflow.llm import fingerprints, licences, lines, near_duplicates, packing, pieces, secrets, urls
 
 SCHEMA = "doc_id bigint, text string, removed string"
 WORDS = [a + b + c + a for a in "bdfgklmn" for b in "aeiou" for c in "prstvwxyz"]
@@ -113,6 +113,27 @@ def test_edited_lines_meet(spark):
     assert 0.98 * near <= removed <= near
 
 
+def test_near_documents_match_all_pairs(spark):
+    texts = []
+    for seed in range(30):
+        words = prose(seed, 200)
+        texts += [" ".join(words), " ".join([*words[:40], "new", *words[41:120], "words", "here", *words[122:]])]
+    rows = fingerprints.fingerprints(documents(spark, texts), ["doc_id"]).localCheckpoint()
+    prints = {row.doc_id: row.fingerprint for row in rows.collect()}
+    # Flipped bits on top, so that all distances occur.
+    choices = random.Random(4)
+    for i in range(60, 400):
+        value = prints[i % 60] ^ sum(1 << bit for bit in choices.sample(range(63), choices.randint(0, 20)))
+        prints[i] = value
+    table = spark.createDataFrame(list(prints.items()), "doc_id bigint, fingerprint bigint")
+    near = {i: sum(((a ^ b) % (1 << 64)).bit_count() <= fingerprints.NEAR_BITS for b in prints.values()) - 1
+            for i, a in prints.items()}
+    found = {row.doc_id: row.near_documents for row in fingerprints.near_document_counts(table, F.lit(True)).collect()}
+    assert found == near
+    alone = {row.doc_id: row.near_documents for row in fingerprints.near_document_counts(rows, F.lit(True)).collect()}
+    assert alone == dict.fromkeys(range(60), 1)
+
+
 def test_secrets_are_found_and_masked(spark):
     # Credentials made up for this test.
     texts = ["é password = hunter22, bye", "token: abc", None, "", "AKIA" + "Z" * 16 + " " + "0f" * 12]
