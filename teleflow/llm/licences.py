@@ -1,8 +1,8 @@
 """Licence notices found by a trained paragraph classifier.
 
 A logistic regression on sparse word n-grams names the licence family of each
-line, or none. A named line counts only if it also shares enough n-grams with a
-template of that family.
+line, an unknown licence, or none. A line counts only if it also shares enough
+n-grams with a template.
 """
 
 from __future__ import annotations
@@ -56,9 +56,26 @@ TEMPLATES = {
         "Released under the Mozilla Public License, version 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "reserved": [
+        "All rights reserved.",
+        "Copyright 2020 by the authors. All rights reserved.",
+    ],
+    "unknown": [
+        "Released under the {} License.",
+        "Licensed under the {} License, version 2.0.",
+        "Licensed under {} 1.0.",
+        "This work is licensed under the {} Public License.",
+        "This program and the accompanying materials are made available under the terms of the {} License.",
+        "Use of this software is subject to the terms of the {} license agreement.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: {}",
+    ],
 }
 
 FAMILIES = sorted(TEMPLATES)
+#: Notices of licences outside the other families; ``{}`` stands for any name.
+UNKNOWN = FAMILIES.index("unknown")
 
 #: Lines of the corpus that the classifier learns as no licence, at most.
 TRAINING_LINES = 2000
@@ -126,11 +143,16 @@ class LicenceModel:
                    for known in self.templates[family])
 
     def licences(self, part: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, line number and family of every licence line."""
+        """Text number, line number and family of every licence line.
+
+        A line that is more likely a notice than not, but of no family that is
+        likely by itself, is of an unknown licence.
+        """
         grams = line_grams(part)
         chances = self.chances(grams)
-        family = chances.argmax(axis=1)
-        likely = np.flatnonzero((family < len(FAMILIES)) & (chances.max(axis=1) >= 0.5) & (np.diff(grams.bounds) > 0))
+        family = chances[:, :-1].argmax(axis=1)
+        family[chances[:, :-1].max(axis=1) < 0.5] = UNKNOWN
+        likely = np.flatnonzero((chances[:, -1] < 0.5) & (np.diff(grams.bounds) > 0))
         sure = np.array([at for at in likely.tolist()
                          if self.confirmed(int(family[at]), grams.hashes[grams.bounds[at]:grams.bounds[at + 1]])], dtype=np.int64)
         owners = grams.lines.owners[sure]
@@ -155,14 +177,14 @@ def fit_licences(ordinary: list[str], steps: int = 80, penalty: float = 1e-4) ->
     random = np.random.default_rng(7)
     templates = []
     for family in FAMILIES:
-        grams = grams_of(TEMPLATES[family])
+        grams = grams_of([notice.replace("{}", "") for notice in TEMPLATES[family]])
         templates.append([np.unique(grams.hashes[a:b]) for a, b in zip(grams.bounds[:-1], grams.bounds[1:])])
     model = LicenceModel(np.zeros((1 << BUCKET_BITS, len(FAMILIES) + 1)), 1.0, templates)
     lines, labels = [], []
     for label, family in enumerate(FAMILIES):
         for words in (notice.split() for notice in TEMPLATES[family]):
-            lines.append(" ".join(words))
-            lines += [" ".join(word for word in words if random.random() > DROPPED) for _ in range(VARIANTS)]
+            variants = [words] + [[word for word in words if random.random() > DROPPED] for _ in range(VARIANTS)]
+            lines += [" ".join(variant).replace("{}", f"name{random.integers(1 << 30)}") for variant in variants]
             labels += [label] * (VARIANTS + 1)
     if ordinary:
         grams = grams_of(ordinary)
@@ -203,7 +225,7 @@ def find_licences(documents: DataFrame, model: LicenceModel, key: str = "doc_id"
 
     ``licences`` lists the families in alphabetical order, ``notices`` the
     licence lines as ``line:family`` with lines counted from 0; both are
-    comma-joined. A null or empty text has none. Repeated rows are scanned one
+    comma-joined. Reserved rights and unknown licences are families too. A null or empty text has none. Repeated rows are scanned one
     by one; other columns are ignored.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))

@@ -59,6 +59,13 @@ def test_licences_of_unseen_wordings(spark):
     assert found == {0: ("mit", "1:mit"), 1: ("apache", "0:apache"), 2: ("", ""), 3: ("", ""), 4: ("", ""), 5: ("", "")}
 
 
+def test_every_licence_notice_is_reported(spark):
+    model = licences.fit_licences([" ".join(prose(i, 15)) for i in range(300)])
+    texts = ["All rights reserved.", "Released under the ISC License.", "Made available under the Eclipse Public License 2.0"]
+    found = {row.doc_id: row.licences for row in licences.find_licences(documents(spark, texts), model).collect()}
+    assert found == {0: "reserved", 1: "unknown", 2: "unknown"}
+
+
 def test_similar_documents_match_all_pairs(spark):
     texts = [None, "", "  ", "too short", "Too SHORT"]
     for seed in range(12):
