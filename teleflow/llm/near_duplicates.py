@@ -218,9 +218,14 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def one_per_group(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest key of each group of similar ones, unchanged.
+    """One row of each group of similar documents, unchanged: the one with the smallest key.
 
-    Documents without words are alone in their group and stay.
+    Keys may be null, which come last, or repeated. Documents without words are
+    alone in their group and stay.
     """
-    kept = similar_documents(documents, key, text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept_key"))
-    return documents.alias("d").join(kept, F.col(f"d.{key}") == F.col("kept_key"), "left_semi")
+    row = "row" + "_" * max(len(name) for name in documents.columns)
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = similar_documents(numbered, row, text)
+    kept = (groups.join(numbered.select(row, F.col(key).alias("key")), row).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("key").isNull().alias("last"), "key", F.col(row).alias("row"))).alias("kept")))
+    return numbered.join(kept.select(F.col("kept.row").alias(row)), row, "left_semi").select(*documents.columns)

@@ -86,6 +86,13 @@ def test_similar_documents_match_all_pairs(spark):
         i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_one_row_per_group_stays(spark):
+    one, other = " ".join(prose(1, 40)), " ".join(prose(2, 40))
+    rows = [(None, one), (None, other), (3, other), (3, other), (4, ""), (None, None), (None, " ".join(prose(3, 40)))]
+    found = near_duplicates.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([rows[0], rows[2], *rows[4:]], key=str)
+
+
 def test_repeated_lines_go(spark):
     shared, own = " ".join(prose(1, 12)), " ".join(prose(2, 12))
     found = lines.deduplicate_lines(documents(spark, [f"{own}\n{shared}", f"{shared.upper()}!\nshort line\n\n", None, "", "Short line.\n\nshort lines"]))
