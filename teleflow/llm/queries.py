@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teleflow.llm import licences, lines, near_duplicates, packing, pieces, quality, secrets, token_counts, urls
+from teleflow.llm import divergence, licences, lines, near_duplicates, packing, pieces, quality, secrets, token_counts, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the text they decode to."""
     model = tokenizer_path("piece_bpe_32k.model")
     return pieces.decode_documents(pieces.encode_documents(table(spark, folder, "documents"), model), model)
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabulary of each source departs from the others of its language."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
