@@ -27,7 +27,9 @@ SPACE_MARK = "▁"
 #: Longer chunks are merged one by one with a queue, in n log n steps.
 LONGEST_BATCHED = 64
 #: Characters of chunks that are merged at once.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
+#: Bytes of text that are encoded at once; the arrays for them take over 100 times as much.
+SLICE_BYTES = 1 << 20
 
 _NO_PIECE = -np.inf
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -226,24 +228,38 @@ def decode_ids(ids: np.ndarray, counts: np.ndarray, pieces: Pieces) -> list[str]
     return [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
-def encode_documents(documents: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encoded_slices(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Keys, ids and how many each text has, for small runs of texts (key, text)."""
+    for batch in batches:
+        for part in tx.slices(batch.column(1), SLICE_BYTES):
+            ids, counts = encode_texts(tx.spans_of(part.data, part.bounds[:-1], part.bounds[1:]), pieces)
+            yield batch.column(0).slice(part.first, len(part)), ids, counts
+
+
+def id_lists(ids: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(ids))
+
+
+def encode_documents(documents: DataFrame, model: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of each text (key and ``ids``), without begin and end marks.
 
-    A null or empty text has no ids. Repeated rows are encoded one by one;
-    other columns are ignored.
+    With ``decoded`` also the ``text`` that the ids stand for, made in the same
+    pass, which shows whether a corpus survives encoding. A null or empty text
+    has no ids. Repeated rows are encoded one by one; other columns are ignored.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     pieces = documents.sparkSession.sparkContext.broadcast(read_pieces(model))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in tx.slices(batch.column(1)):
-                ids, counts = encode_texts(tx.spans_of(part.data, part.bounds[:-1], part.bounds[1:]), pieces.value)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), lists], ["key", "ids"])
+        for keys, ids, counts in encoded_slices(batches, pieces.value):
+            columns = {"key": keys, "ids": id_lists(ids, counts)}
+            if decoded:
+                columns["text"] = pa.array(decode_ids(ids, counts, pieces.value), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(encoded, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    schema = f"key {kind}, ids array<int>" + (", text string" if decoded else "")
+    return rows.mapInArrow(encoded, schema).withColumnRenamed("key", key)
 
 
 def decode_documents(encoded: DataFrame, model: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:

@@ -273,12 +273,13 @@ def quality_report(documents: DataFrame, model: LineModel, key: str = "doc_id",
 
 
 def keep_good(documents: DataFrame, model: LineModel, text: str = "text") -> DataFrame:
-    """The documents that pass, with all their columns unchanged."""
-    place = documents.columns.index(text)
+    """The documents that pass, with all their columns unchanged.
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(judge(batch.column(place), model)["kept"]))
+    Only texts are sent to Python, and only verdicts come back. A null or empty
+    text does not pass; repeated rows are judged one by one.
+    """
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        return pa.array(judge(texts, model)["kept"].astype(bool))
 
-    return documents.mapInArrow(kept, documents.schema)
+    return documents.where(passes(F.col(text)))

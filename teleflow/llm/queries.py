@@ -74,8 +74,7 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the text they decode to."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    return pieces.decode_documents(pieces.encode_documents(table(spark, folder, "documents"), model), model)
+    return pieces.encode_documents(table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"), decoded=True)
 
 
 def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
