@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from teleflow.llm.storage import stored
 from teleflow.session import fresh_folder
 
-#: Runs of letters; every character outside ASCII counts as one.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between terms: ASCII characters that are no letters.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 MIN_DOCUMENTS = 30
@@ -35,8 +35,8 @@ TOP_TERMS = 50
 #: Blocks that the vocabulary of a language is compared in.
 BLOCKS = 64
 
-#: Stands between language and term; no term holds it.
-_MARK = "\t"
+#: Stand before language and term; no term holds them.
+_LANG_MARK, _TERM_MARK = "\n", "\t"
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -51,9 +51,11 @@ def source_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tu
     and every source that has documents (``lang, source``)."""
     spark = documents.sparkSession
     named = documents.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")])
-    found = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    words = stored(named.select("lang", "source", F.transform(found, lambda term: F.concat("lang", F.lit(_MARK), term)).alias("terms")), "document-terms")
-    # CountVectorizer refuses an empty vocabulary; this term is in no document.
+    # Whatever stands before a term gives way to the language, which names its vocabulary.
+    marked = F.regexp_replace(F.concat(F.lit(" "), F.translate("text", UPPER, LOWER)), F.lit(BETWEEN),
+                              F.concat(F.lit(_LANG_MARK), F.hex("lang"), F.lit(_TERM_MARK)))
+    words = stored(named.select("lang", "source", F.split(marked, _LANG_MARK).alias("terms")), "document-terms")
+    # CountVectorizer refuses an empty vocabulary. Empty terms are left out below.
     blank = spark.range(min_documents).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_documents), vocabSize=MOST_TERMS).fit(
         words.select("terms").union(blank))
@@ -63,7 +65,7 @@ def source_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tu
     entries = vectors.select("lang", "source", F.explode(F.arrays_zip("counts.indices", "counts.values")).alias("entry"))
     sums = entries.groupBy("lang", "source", F.col("entry.indices").alias("place")).agg(F.sum("entry.values").cast("bigint").alias("count"))
     vocabulary = spark.createDataFrame(pa.table({"place": pa.array(range(len(model.vocabulary)), pa.int32()), "named": model.vocabulary}))
-    terms = vocabulary.select("place", F.substring_index("named", _MARK, -1).alias("term"))
+    terms = vocabulary.select("place", F.substring_index("named", _TERM_MARK, -1).alias("term")).where("term <> ''")
     return stored(sums.join(terms, "place"), "source-terms"), words.select("lang", "source").distinct()
 
 

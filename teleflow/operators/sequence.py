@@ -46,7 +46,8 @@ def chunk_width(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_P
     the column is densest, and fewer elsewhere.
 
     Unkeyed computations get at least two chunks per core, because their only
-    partitioning is the chunk.
+    partitioning is the chunk. The width never exceeds the span of the column,
+    so that it fits the column's type however few and far apart the rows are.
     """
     shares = [i / 100 for i in range(101)]
     stats = df.agg(F.percentile_approx(column, shares).alias("marks"), F.count(column).alias("n")).first()
@@ -58,7 +59,8 @@ def chunk_width(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_P
         rows_per_chunk = min(rows_per_chunk, max(1, -(-n // (2 * cores))))
     marks = [int(mark) for mark in stats["marks"]]
     steps = [after - before for before, after in zip(marks, marks[1:]) if after > before]
-    return max(1, -(-min(steps, default=1) * 100 * rows_per_chunk // n))
+    width = -(-min(steps, default=1) * 100 * rows_per_chunk // n)
+    return max(1, min(width, marks[-1] - marks[0], 2 ** 63 - 1))
 
 
 def with_chunk(df: DataFrame, keys: Sequence[str], column: str, width: int) -> tuple[DataFrame, list[str]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from teleflow.plans import arrival, behaviour, processing_time, sinks, call_reports, call_routes, call_windows, ingest, queue_jobs, words
+from teleflow.plans import arrival, behaviour, call_reports, call_routes, call_windows, ingest, occupancy, processing_time, queue_jobs, sinks, words
 
 JOBS = {
     "tumbling_success_stats": call_windows.tumbling_success_stats,
@@ -74,4 +74,8 @@ JOBS = {
     "callee_failure_bursts": behaviour.callee_failure_bursts,
     "station_failure_share_by_hour": behaviour.station_failure_share_by_hour,
     "hot_station_load": call_reports.hot_station_load,
+    "station_traffic_by_hour": occupancy.station_traffic_by_hour,
+    "cloned_number_calls": occupancy.cloned_number_calls,
+    "busy_call_causes": occupancy.busy_call_causes,
+    "station_movements": occupancy.station_movements,
 }
