@@ -14,7 +14,8 @@ from teleflow.operators import lateness as L
 from teleflow.operators.changelog import retract_changelog_of_counts
 from teleflow.operators.intervals import call_intervals
 from teleflow.operators.routing import successes
-from teleflow.operators.sequence import running_aggregate
+from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, running_aggregate
+from teleflow.operators.tables import register_call_table
 from teleflow.operators.windows import longest_first
 from teleflow.sources.tables import read_table
 
@@ -106,3 +107,59 @@ def caller_intervals_since_previous(spark: SparkSession, folder: str) -> DataFra
     """Per caller, milliseconds since the caller's previous call in arrival order."""
     calls = _calls(spark, folder).select("seq", "call_out", "call_time")
     return call_intervals(calls, since="previous").select("call_out", "seq", "call_time", "interval_ms")
+
+
+#: Every change of a station's successful seconds, as new values only. Calls are
+#: cut into chunks of ``seq``, so that a busy station is summed by many tasks:
+#: ``earlier_calls`` and ``earlier_additions`` hold what came before each chunk.
+DURATION_ADDITIONS_SQL = """
+WITH successes AS (
+  SELECT sid, seq, duration, floor(seq / {width}) AS chunk FROM {calls} WHERE call_type = 'success'
+), earlier_calls AS (
+  SELECT sid, chunk, sum(sum(duration)) OVER earlier AS total, coalesce(sum(count(*)) OVER earlier, 0) AS calls
+  FROM successes GROUP BY sid, chunk
+  WINDOW earlier AS (PARTITION BY sid ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), within AS (
+  SELECT sid, chunk, row_number() OVER so_far AS place, sum(duration) OVER so_far AS now,
+         sum(duration) OVER (PARTITION BY sid, chunk ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM successes
+  WINDOW so_far AS (PARTITION BY sid, chunk ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), totals AS (
+  SELECT sid, chunk, place, calls + place AS call_number,
+         CASE WHEN total IS NULL THEN now ELSE total + coalesce(now, 0) END AS d_c,
+         CASE WHEN total IS NULL THEN before ELSE total + coalesce(before, 0) END AS last_d_c
+  FROM within JOIN earlier_calls USING (sid, chunk)
+), additions AS (
+  SELECT * FROM totals WHERE call_number = 1 OR d_c IS DISTINCT FROM last_d_c
+), earlier_additions AS (
+  SELECT sid, chunk, coalesce(sum(count(*)) OVER (PARTITION BY sid ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS versions
+  FROM additions GROUP BY sid, chunk
+)
+SELECT sid, versions + row_number() OVER (PARTITION BY sid, chunk ORDER BY place) AS version, d_c
+FROM additions JOIN earlier_additions USING (sid, chunk)
+"""
+
+
+def sql_success_duration_additions(spark: SparkSession, folder: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """SQL over the registered call table: each new value of a station's successful
+    seconds in arrival order, numbered per station. A call that leaves the value
+    as it was adds nothing; the change from null to 0 counts."""
+    calls = register_call_table(_calls(spark, folder), "call_arrivals")
+    return spark.sql(DURATION_ADDITIONS_SQL.format(calls="call_arrivals", width=chunk_width(calls, "seq", rows_per_chunk)))
+
+
+def watermark_delay_losses(spark: SparkSession, folder: str, size_ms: int = 5000, longest_s: int = 60) -> DataFrame:
+    """For watermark delays of 0 to ``longest_s`` seconds: successful calls that
+    arrive after their window closed, and the windows that miss some."""
+    calls = successes(L.with_arrival_watermark(_calls(spark, folder), "call_time", 0))
+    window = F.col("call_time") - F.pmod("call_time", F.lit(size_ms))
+    # A call is lost under every delay up to this one.
+    longest = F.floor((F.col("wm") - window - (size_ms - 1)) / 1000)
+    lost = calls.where(longest >= 0).select("sid", window.alias("window_start"), F.least(longest, F.lit(longest_s)).alias("longest"))
+    windows = lost.groupBy("sid", "window_start", "longest").agg(F.count(F.lit(1)).alias("calls"))
+    by_delay = windows.groupBy("longest").agg(F.sum("calls").alias("calls"))
+    by_window = windows.groupBy("sid", "window_start").agg(F.max("longest").alias("longest")).groupBy("longest").agg(F.count(F.lit(1)).alias("windows"))
+    delays = spark.range(longest_s + 1).select(F.col("id").cast("int").alias("delay_seconds"))
+    counts = by_delay.join(by_window, "longest", "full")
+    return (delays.join(F.broadcast(counts), F.col("longest") >= F.col("delay_seconds"), "left").groupBy("delay_seconds")
+            .agg(F.coalesce(F.sum("calls"), F.lit(0)).alias("lost_calls"), F.coalesce(F.sum("windows"), F.lit(0)).alias("incomplete_windows")))

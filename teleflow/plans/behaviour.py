@@ -9,6 +9,7 @@ from teleflow.operators.alerts import failure_alerts, failure_bursts
 from teleflow.operators.lateness import with_arrival_watermark
 from teleflow.operators.patterns import adjacent_matches
 from teleflow.operators.routing import type_is
+from teleflow.operators.runs import ends_of_runs, sessions
 from teleflow.operators.sequence import chunk_width
 from teleflow.sources.tables import read_table
 
@@ -73,3 +74,21 @@ def station_failure_share_by_hour(spark: SparkSession, folder: str) -> DataFrame
     out = calls.groupBy("sid", hour.alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("calls"), F.count_if(type_is("fail")).alias("fails"))
     return out.withColumn("fail_share", F.col("fails") / F.col("calls"))
+
+
+def logins_after_failure_bursts(spark: SparkSession, folder: str, failures: int = 3, within_s: int = 10) -> DataFrame:
+    """Successful logins right after at least ``failures`` failed ones of the same
+    user, the last of which came within ``within_s`` seconds: a sign of a guessed
+    password. ``failures`` and ``first_fail_time`` describe the whole unbroken run."""
+    logins = read_table(spark, folder, "login_events").dropDuplicates(["seq"])
+    found = ends_of_runs(logins, "id", ["login_time", "seq"], type_is("fail", "event_type"), type_is("success", "event_type"), "login_time", failures)
+    return found.where(F.col("last_times.final") - F.col("last_times.first") < within_s).select(
+        "seq", "id", "user_name", "login_time", F.col("run_length").alias("failures"), F.col("run_start").alias("first_fail_time"))
+
+
+def login_sessions(spark: SparkSession, folder: str, idle_s: int = 1800) -> DataFrame:
+    """Each user's logins in sessions separated by ``idle_s`` idle seconds, with
+    their failures and the longest run of failures."""
+    logins = read_table(spark, folder, "login_events").dropDuplicates(["seq"])
+    found = sessions(logins, "id", ["login_time", "seq"], type_is("fail", "event_type"), idle_s)
+    return found.select("id", "session_start", "session_end", "events", F.col("marked").alias("failures"), F.col("longest_run").alias("longest_fail_run"))

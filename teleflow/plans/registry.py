@@ -74,6 +74,10 @@ JOBS = {
     "callee_failure_bursts": behaviour.callee_failure_bursts,
     "station_failure_share_by_hour": behaviour.station_failure_share_by_hour,
     "hot_station_load": call_reports.hot_station_load,
+    "logins_after_failure_bursts": behaviour.logins_after_failure_bursts,
+    "login_sessions": behaviour.login_sessions,
+    "sql_success_duration_additions": arrival.sql_success_duration_additions,
+    "watermark_delay_losses": arrival.watermark_delay_losses,
     "station_traffic_by_hour": occupancy.station_traffic_by_hour,
     "cloned_number_calls": occupancy.cloned_number_calls,
     "busy_call_causes": occupancy.busy_call_causes,
