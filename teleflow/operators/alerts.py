@@ -159,3 +159,67 @@ def _walk(fails: DataFrame, delay_ms: int) -> DataFrame:
     """Bursts walked in one sorted pass each (see :func:`_fold_sorted_bursts`)."""
     walk = fails.repartition("key", "burst").sortWithinPartitions("key", "burst", "t", "seq")
     return walk.mapInPandas(lambda batches: _fold_sorted_bursts(batches, delay_ms), ALERT_SCHEMA)
+
+
+ARRIVAL_ALERT_SCHEMA = "key string, alert_time bigint, fail_time bigint, seq bigint, copy int, now bigint, is_open boolean"
+
+
+def _fold_arrivals(batches, delay: int):
+    """Walk failures sorted by (key, run, seq, copy), with one pending alert:
+    it fires when a row's ``now`` has reached its due time."""
+    current = armed = after = None
+    rows: list = []
+
+    def close():
+        _, has_next, next_is_fail, next_now = after
+        if not has_next or next_is_fail or next_now >= armed[1]:
+            rows.append((*armed, not has_next))
+
+    for pdf in batches:
+        columns = [pdf[c].tolist() for c in ("key", "run", "t", "seq", "copy", "now", "has_next", "next_is_fail", "next_now")]
+        for key, run, t, seq, copy, now, *following in zip(*columns):
+            if (key, run) != current:
+                if current is not None:
+                    close()
+                current, armed = (key, run), (key, t + delay, t, seq, copy, now)
+            elif now >= armed[1]:
+                rows.append((*armed, False))
+                armed = (key, t + delay, t, seq, copy, now)
+            after = (key, *following)
+        if rows:
+            yield _arrival_frame(rows)
+            rows = []
+    if current is not None:
+        close()
+    yield _arrival_frame(rows)
+
+
+def _arrival_frame(rows: list) -> pd.DataFrame:
+    columns = [field.split() for field in ARRIVAL_ALERT_SCHEMA.split(", ")]
+    types = {"string": object, "bigint": "int64", "int": "int32", "boolean": bool}
+    values = list(zip(*rows)) if rows else [[] for _ in columns]
+    return pd.DataFrame({name: pd.Series(list(found), dtype=types[kind]) for (name, kind), found in zip(columns, values)})
+
+
+def arrival_alerts(rows: DataFrame, delay_ms: int, rows_per_chunk: int | None = None) -> DataFrame:
+    """Failure alerts with each key's rows taken as they arrive, early or late.
+
+    ``rows`` has ``key, seq, copy, t, now, is_fail``: arrival order is (``seq,
+    copy``), ``t`` the row's own time and ``now`` the largest time of any row up
+    to it. An alert falls due ``delay_ms`` after the ``t`` of the failure that
+    set it and fires at the first row of its key whose ``now`` has reached that;
+    a row of another kind cancels it before. An alert that no row has settled
+    ``is_open``. ``seq, copy, now`` are those of the failure that set the alert.
+
+    Failures are walked in independent runs: no alert outlasts another kind of
+    row, and none is left once ``now`` has moved on by ``delay_ms`` between two rows.
+    """
+    order = ["seq", "copy"]
+    width = chunk_width(rows, "seq", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    placed = with_neighbors(rows, ["key"], order, ["now", "is_fail"], previous=True, following=True, width=width)
+    opens = ~F.col("has_prev") | ~F.col("prev_is_fail") | (F.col("now") - F.col("prev_now") >= delay_ms)
+    fails = running_aggregate(placed.where("is_fail").withColumn("_opens", opens.cast("int")), ["key"], order, "_opens", "sum", "run", width=width)
+    walk = (fails.select("key", "run", "t", *order, "now", "has_next", F.coalesce("next_is_fail", F.lit(False)).alias("next_is_fail"),
+                         F.coalesce("next_now", F.lit(0)).alias("next_now"))
+            .repartition("key", "run").sortWithinPartitions("key", "run", *order))
+    return walk.mapInPandas(lambda batches: _fold_arrivals(batches, delay_ms), ARRIVAL_ALERT_SCHEMA)

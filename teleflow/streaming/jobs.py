@@ -18,6 +18,7 @@ from teleflow.operators.routing import is_success
 from teleflow.operators.tables import register_call_table
 from teleflow.operators.words import words_of
 from teleflow.sources.call_lines import parse_call_lines, parsed_calls, quarantined
+from teleflow.sources.text_files import with_line_numbers
 
 BATCH = "batch_id"
 
@@ -56,10 +57,13 @@ def start_call_ingest(lines: DataFrame, calls_path: str, quarantine_path: str, c
                       trigger_seconds: int = 5, available_now: bool = False,
                       keep=("line_id", "file_name", "line_no")):
     """Parse landed call-log lines into typed calls and quarantine the rest,
-    both from the same micro-batch, each line exactly once."""
-    keep = [c for c in keep if c in lines.columns]
+    both from the same micro-batch, each line exactly once. Lines of raw text
+    files are numbered first."""
+    raw = "split_start" in lines.columns
+    keep = [c for c in keep if c in lines.columns or raw and c == "line_no"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = with_line_numbers(batch) if raw else batch
         parsed = parse_call_lines(batch, keep=keep).persist()
         try:
             call_keep = [c for c in keep if c == "line_id"] or keep

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from teleflow.sources.text_files import split_lines
+
 
 def landed_files(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -20,15 +21,11 @@ def landed_files(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return reader.load(path)
 
 
-def landed_text_lines(spark: SparkSession, path: str, streaming: bool = True,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of landed text files with their file name and 1-based line
-    number. Each file is read whole (``wholetext``) so lines keep their
-    position; a file must fit in one task's memory."""
-    reader = spark.readStream if streaming else spark.read
-    if streaming and max_files_per_trigger:
+def landed_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of landed text files (see
+    :func:`teleflow.sources.text_files.split_lines`); a job numbers them per
+    micro-batch, which always holds whole files."""
+    reader = spark.readStream
+    if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value")) \
-        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
+    return split_lines(reader, path)

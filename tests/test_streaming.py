@@ -88,15 +88,6 @@ def test_restartable_call_ingest(spark, sf_small, scratch):
     assert spark.read.parquet(bad).count() + len(expected) == len(rows)
 
 
-def test_landed_text_lines(spark, scratch):
-    folder = os.path.join(scratch, "text")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "a.log"), "w", encoding="utf-8") as f:
-        f.write("s1,1,2,fail,5,0\r\nbad line\n\ns2,1,2,busy,6,0")
-    got = [(r.line_no, r.value) for r in landed_text_lines(spark, folder, streaming=False).collect()]
-    assert got == [(1, "s1,1,2,fail,5,0\r"), (2, "bad line"), (3, ""), (4, "s2,1,2,busy,6,0")]
-
-
 # Invented in-order calls for stream/batch comparisons (times in ms).
 def invented_calls(n=300):
     rows = []
@@ -397,12 +388,12 @@ def test_stream_ingest_from_raw_text_files(spark, scratch):
             f.write(text)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
     calls, bad = os.path.join(scratch, "calls"), os.path.join(scratch, "bad")
-    lines = landed_text_lines(spark, folder, streaming=True, max_files_per_trigger=1)
+    lines = landed_text_lines(spark, folder, max_files_per_trigger=1)
     run_to_end(jobs.start_call_ingest(lines, calls, bad, os.path.join(scratch, "ck"), available_now=True,
                                       keep=("file_name", "line_no")))
     got = sorted((os.path.basename(r.file_name), r.line_no, r.sid, r.call_in, r.call_time)
                  for r in spark.read.parquet(calls).collect())
-    assert got == [("a.log", 1, "\ufeffstation_1", "189", 1000), ("b.log", 1, "station_2", "189", 2000)]
+    assert got == [("a.log", 1, "station_1", "189", 1000), ("b.log", 1, "station_2", "189", 2000)]
     reasons = sorted((os.path.basename(r.file_name), r.line_no, r.reason) for r in spark.read.parquet(bad).collect())
     assert reasons == [("a.log", 2, "bad call_time"), ("b.log", 2, "wrong number of fields"),
                        ("b.log", 3, "bad call_time")]
