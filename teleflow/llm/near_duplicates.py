@@ -13,11 +13,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teleflow.llm import texts as tx
-from teleflow.llm.bloom import passes_filter
+from teleflow.llm.bloom import build_filter, passes_filter
 from teleflow.llm.linking import linked_groups
 from teleflow.llm.storage import stored
 
@@ -30,6 +30,9 @@ LOCALLY_COMMON = 2
 COMMON_SHINGLES = 1_000_000
 #: Bytes of text over which a task counts shingles.
 COUNT_BYTES = 24 << 20
+#: Each set has a bitmap of 2**11 bits, kept as numbers of 64 bits.
+MARK_BITS_LOG2 = 11
+MARKS = (1 << MARK_BITS_LOG2) // 64
 
 
 def shingle_sets(part: tx.Texts, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -51,6 +54,21 @@ def shingle_sets(part: tx.Texts, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     return sets
 
 
+def set_marks(sets: list[np.ndarray]) -> np.ndarray:
+    """A bitmap of each set's shingles, ``MARKS`` numbers one after another."""
+    bits = np.zeros((len(sets), 1 << MARK_BITS_LOG2), dtype=bool)
+    owners = np.repeat(np.arange(len(sets)), [len(found) for found in sets])
+    bits[owners, tx.mix(np.concatenate(sets)) >> np.uint64(64 - MARK_BITS_LOG2)] = True
+    return np.packbits(bits, axis=1).view(np.int64).ravel()
+
+
+def most_shared(size: str, marks: str, other: str) -> Column:
+    """How many shingles a set can share with another one at most: each bit that
+    the other one lacks stands for at least one shingle that it lacks."""
+    missing = [F.bit_count(F.col(marks)[i].bitwiseAND(F.bitwise_not(F.col(other)[i]))) for i in range(MARKS)]
+    return F.col(size) - sum(missing[1:], missing[0])
+
+
 def common_shingles(documents: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of shingles that many documents share, ascending, and their counts.
 
@@ -158,29 +176,37 @@ def compare_sets(documents: DataFrame, nodes: DataFrame) -> Callable[[DataFrame]
     """Exact comparison of the shingle sets of ``nodes`` (``node, key, size``)."""
     def prepare(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
         chosen = stored(nodes.join(wanted, "node").select("node", "key", "size"), "compared")
-        passes = passes_filter(chosen, "key")
+        known = documents.sparkSession.sparkContext.broadcast(build_filter(chosen.select(F.xxhash64("key").alias("hash"))))
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                batch = batch.filter(pa.array(known.value.has(batch.column(2).to_numpy().view(np.uint64))))
                 for part in tx.slices(batch.column(1)):
                     sets = shingle_sets(part)
                     offsets = np.concatenate(([0], np.cumsum([len(found) for found in sets])))
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).slice(part.first, len(part)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * MARKS, pa.int32()), pa.array(set_marks(sets))),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(sets).view(np.int64))),
-                    ], ["key", "shingles"])
+                    ], ["key", "marks", "shingles"])
 
         kind = documents.schema["key"].dataType.simpleString()
-        built = documents.where(passes(F.col("key"))).mapInArrow(build, f"key {kind}, shingles array<bigint>")
-        sets = stored(built.join(chosen, "key").select("node", "shingles"), "shingle-sets")
-        sizes = chosen.select("node", "size")
+        built = documents.select("key", "text", F.xxhash64("key")).mapInArrow(build, f"key {kind}, marks array<bigint>, shingles array<bigint>")
+        sets = stored(built, "shingle-sets")
+        facts = stored(sets.select("key", "marks").join(chosen, "key"), "shingle-marks")
 
         def linked(pairs: DataFrame) -> DataFrame:
-            one, other = [sizes.select(F.col("node").alias(side), F.col("size").alias(f"n_{side}")) for side in "ab"]
-            left, right = [sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab"]
+            # Bitmaps are a small part of the sets and rule out most pairs, so that few sets are moved.
+            one, other = [facts.select(F.col("node").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in ("key", "size", "marks")]) for side in "ab"]
+            least = MIN_PERCENT * (F.col("size_a") + F.col("size_b"))
+            most = F.least(most_shared("size_a", "marks_a", "marks_b"), most_shared("size_b", "marks_b", "marks_a"))
+            likely = stored(pairs.join(one, "a").join(other, "b").where((100 + MIN_PERCENT) * most >= least)
+                            .select("a", "b", "key_a", "key_b", "size_a", "size_b"), "likely-pairs")
+            needed = likely.select(F.explode(F.array("key_a", "key_b")).alias("key"))
+            some = sets.where(passes_filter(needed, "key")(F.col("key")))
+            left, right = [some.select(F.col("key").alias(f"key_{side}"), F.col("shingles").alias(f"set_{side}")) for side in "ab"]
             common = F.size(F.array_intersect("set_a", "set_b"))
-            return (pairs.join(one, "a").join(other, "b").join(left, "a").join(right, "b").withColumn("common", common)
-                    .where(100 * F.col("common") >= MIN_PERCENT * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"))
+            return likely.join(left, "key_a").join(right, "key_b").where((100 + MIN_PERCENT) * common >= least).select("a", "b")
 
         return linked
 
