@@ -105,9 +105,15 @@ def mask_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text",
     """``documents`` with every secret in the text replaced by ``mask``.
 
     Spans that overlap are replaced together. Texts without secrets, null and
-    empty ones included, and all other columns stay as they are.
+    empty ones included, and all other columns stay as they are. Keys may be
+    null or repeated: spans belong to a key and a text.
     """
-    texts = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    def identity(side: str) -> Column:
+        return F.struct(F.col(f"{side}{key}").alias("key"), F.xxhash64(F.coalesce(f"{side}{text}", F.lit(""))).alias("text"))
+
+    suspicious = reduce(Column.__or__, [F.col("text").rlike(kind[1]) for kind in KINDS])
+    texts = (documents.select(identity("").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+             .where(suspicious).dropDuplicates(["key"]))
     old, spans = F.col(f"d.{text}"), F.col("s.all")
     start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
 
@@ -122,4 +128,4 @@ def mask_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text",
         F.array_join(done["parts"], ""), F.substring(old, done["end"] + 1, F.length(old))))
     columns = [(F.when(spans.isNull(), old).otherwise(masked) if name == text else F.col(f"d.{name}")).alias(name)
                for name in documents.columns]
-    return documents.alias("d").join(secret_spans(texts).alias("s"), F.col(f"d.{key}") == F.col("s.key"), "left").select(*columns)
+    return documents.alias("d").join(secret_spans(texts).alias("s"), identity("d.") == F.col("s.key"), "left").select(*columns)

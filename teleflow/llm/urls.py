@@ -47,10 +47,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: s
               .select("listed", "found.*"))
     # The number of different path lengths is bounded by the length of a URL.
     lengths = [row[0] for row in listed.select(F.length("listed") - F.col("host_size") + 1).distinct().collect()]
+    # A longer suffix of a host than any listed one cannot fit.
+    most_labels = listed.agg(F.max(F.size(F.split(F.expr("substring(listed, 1, host_size - 1)"), r"\.")))).first()[0] or 1
     host, path = host_and_path(F.col("url"))
     parsed = pages.select(F.col(key).alias("key"), F.col(url).alias("url")).withColumns({"host": host, "path": path})
     labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    hosts = F.transform(F.sequence(F.greatest(F.size(labels) - most_labels + 1, F.lit(1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     sizes = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path"))
     starts = F.transform(sizes, lambda n: F.substring(F.col("path"), F.lit(1), n))
     candidates = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p))))

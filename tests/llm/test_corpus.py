@@ -158,6 +158,16 @@ def test_secrets_are_found_and_masked(spark):
     assert masked == {0: "é [secret], bye", 1: "token: abc", 2: None, 3: "", 4: "[secret] [secret]"}
 
 
+def test_rows_with_one_key_are_masked_apart(spark):
+    # Made-up passwords.
+    texts = ["password=abcdefgh and more", "the password=ijklmnop", "the password=ijklmnop", None]
+    rows = spark.createDataFrame([(key, text) for key in (1, None) for text in texts], "doc_id bigint, text string")
+    found = [row.text for row in secrets.mask_secrets(rows).collect()]
+    assert len(found) == 8 and found.count(None) == 2
+    assert not any("abcd" in text or "mnop" in text for text in found if text)
+    assert sum("and more" in text for text in found if text) == 2
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("shop.com/a/", "block")], "rule string, verdict string")
     pages = spark.createDataFrame([(0, "http://M.Shop.com/a/b?c"), (1, "https://shop.com/A/"), (2, None), (3, "shop.com/a/")],
