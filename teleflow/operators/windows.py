@@ -12,8 +12,9 @@ map-side partial aggregation: a hot station is combined before the shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +81,20 @@ def longest_first(duration: str = "duration", order: str = "seq") -> list[Column
     return [d.isNotNull(), F.coalesce(d, F.lit(0)), F.col(order)]
 
 
+def process_windows(df: DataFrame, keys: Sequence[str], time_col: str, size_ms: int,
+                    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str,
+                    slide_ms: int | None = None) -> DataFrame:
+    """Hand all rows of each key's window to ``function`` and return what it yields.
+
+    The rows come in record batches with all columns of ``df`` and the window's
+    ``window_start`` and ``window_end``, so a large window is streamed through one
+    task and never held whole. Prefer :func:`window_aggregate` for aggregates."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batches)
+
+    return with_windows(df, time_col, size_ms, slide_ms).groupBy(*keys, "window_start", "window_end").applyInArrow(run, schema)
+
+
 def window_process_pandas(df: DataFrame, keys: Sequence[str], time_col: str, size_ms: int,
                           function, schema: str, slide_ms: int | None = None) -> DataFrame:
     """Hand all rows of each key's window to ``function(pandas.DataFrame)``,

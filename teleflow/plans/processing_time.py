@@ -11,13 +11,21 @@ not event time.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teleflow.operators.alerts import failure_alerts
-from teleflow.operators.windows import window_aggregate
+from teleflow.operators.windows import process_windows, window_aggregate
 from teleflow.sources.tables import read_table
 
+# The window function runs on executors, which need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PROC_MS = "proc_ms"
 
 
@@ -39,21 +47,20 @@ def processing_time_sliding_counts(spark: SparkSession, folder: str) -> DataFram
     return window_aggregate(calls, ["sid"], PROC_MS, 5000, [F.count(F.lit(1)).alias("calls")], 3000)
 
 
-def window_process(df: DataFrame, keys, time_col: str, size_ms: int, summarize) -> DataFrame:
-    """Apply ``summarize`` to all rows of each key's window at once.
-
-    ``summarize`` maps the window's rows to aggregate columns (it sees the
-    whole window, like a window function over the group), so Spark still
-    combines rows inside each task before the shuffle.
-    """
-    return window_aggregate(df, keys, time_col, size_ms, summarize())
+def count_calls(window: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a station's window: its calls, counted over all of its rows."""
+    first, calls = None, 0
+    for batch in window:
+        first = first or batch.select(["sid", "window_start", "window_end"]).slice(0, 1).to_pylist()[0]
+        calls += batch.num_rows
+    yield pa.RecordBatch.from_pylist([{**first, "calls": calls}])
 
 
 def processing_time_window_process(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's 5-second processing-time window handed whole to a
     function that counts its calls."""
-    calls = with_processing_time(read_table(spark, folder, "call_records"))
-    return window_process(calls, ["sid"], PROC_MS, 5000, lambda: [F.count(F.lit(1)).alias("calls")])
+    calls = with_processing_time(read_table(spark, folder, "call_records").select("sid"))
+    return process_windows(calls, ["sid"], PROC_MS, 5000, count_calls, "sid string, window_start bigint, window_end bigint, calls bigint")
 
 
 def processing_time_global_window(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,16 +121,16 @@ def stream_sql_window_durations(spark: SparkSession, calls: DataFrame, view: str
 
 
 def stream_processing_time_counts(calls: DataFrame, keys=("sid",), size: str = "5 seconds",
-                                  slide: str | None = None) -> DataFrame:
-    """Calls per key in processing-time windows of a stream: every row is
+                                  slide: str | None = None, sums=()) -> DataFrame:
+    """Calls per key, and totals of the columns ``sums``, in processing-time windows of a stream: every row is
     stamped with its micro-batch's wall-clock time. Run in update mode to see
     each window's count as it grows, or append mode to get each window once
     after it ends."""
     stamped = calls.withColumn("proc_time", F.current_timestamp()).withWatermark("proc_time", "0 seconds")
     win = F.window("proc_time", size, slide) if slide else F.window("proc_time", size)
-    return stamped.groupBy(win.alias("w"), *keys).agg(F.count(F.lit(1)).alias("calls")).select(
-        *keys, F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"),
-        "calls")
+    totals = {"calls": F.count(F.lit(1)), **{f"total_{name}": F.sum(name) for name in sums}}
+    return stamped.groupBy(win.alias("w"), *keys).agg(*[total.alias(name) for name, total in totals.items()]).select(
+        *keys, F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"), *totals)
 
 
 def start_queue_call_ingest(records: DataFrame, calls_path: str, quarantine_path: str,

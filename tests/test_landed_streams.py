@@ -4,9 +4,12 @@ sequential pass, however their input is cut into batches and restarts."""
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from teleflow import schemas
+from teleflow.operators.windows import process_windows
+from teleflow.sources.database import by_last_digit, by_remainder, read_database_table
 from teleflow.sources.text_files import numbered_lines
 from teleflow.streaming import enrich, tables
 from teleflow.streaming.sources import landed_files, landed_text_lines
@@ -101,3 +104,26 @@ def test_one_file_is_numbered_by_many_tasks(spark, scratch):
         assert [tuple(row) for row in lines.select("line_no", "value").orderBy("line_no").collect()] == list(enumerate(values, 1))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def longest_silence(window):
+    """The longest time between two calls of a window, which no aggregate gives."""
+    rows = sorted((row for batch in window for row in batch.to_pylist()), key=lambda row: row["call_time"])
+    gap = max((b["call_time"] - a["call_time"] for a, b in zip(rows, rows[1:])), default=0)
+    yield pa.RecordBatch.from_pylist([{"sid": rows[0]["sid"], "window_start": rows[0]["window_start"], "gap": gap}])
+
+
+def test_function_over_a_whole_window(spark):
+    calls = spark.createDataFrame([("a", t) for t in (1, 900, 4000, 5000)] + [("b", 7)], "sid string, call_time bigint")
+    found = process_windows(calls, ["sid"], "call_time", 5000, longest_silence, "sid string, window_start bigint, gap bigint")
+    assert_same_rows(found.collect(), [("a", 0, 3100), ("a", 5000, 0), ("b", 0, 0)])
+
+
+def test_database_table_is_read_by_many_tasks(spark, scratch):
+    url, driver = f"jdbc:derby:{scratch}/db", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(None if i % 7 == 0 else f"{i}-x" if i % 5 == 0 else str(i), None if i % 11 == 0 else i - 50) for i in range(100)] * 2
+    spark.createDataFrame(rows, "number string, n bigint").coalesce(1).write.jdbc(f"{url};create=true", "t", properties=driver)
+    for conditions in by_last_digit('"number"'), by_remainder('"n"'):
+        table = read_database_table(spark, url, "t", conditions, driver)
+        assert table.rdd.getNumPartitions() == len(conditions) > 1
+        assert_same_rows(table.collect(), rows)

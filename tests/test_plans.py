@@ -9,8 +9,9 @@ from teleflow.plans.registry import JOBS
 
 # Jobs that write to a store, or need a clock, are checked elsewhere.
 SKIP = {"calls_to_database_table", "calls_to_rolling_files"}
-# The failure-timer walk is a pandas pass over sorted failures by design.
-PYTHON_ALLOWED = {"callee_failure_alerts", "processing_time_failure_alerts"}
+# The failure-timer walk is a pandas pass over sorted failures by design, and a
+# function over a whole window is Python code of the user's.
+PYTHON_ALLOWED = {"callee_failure_alerts", "processing_time_failure_alerts", "processing_time_window_process"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "PythonUDF")
 
