@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from teleflow.plans import arrival, behaviour, call_reports, call_routes, call_windows, ingest, occupancy, processing_time, queue_jobs, sinks, words
+from teleflow.plans import arrival, behaviour, call_reports, call_routes, call_windows, ingest, occupancy, processing_time, queue_jobs, sinks, statements, words
 
 JOBS = {
     "tumbling_success_stats": call_windows.tumbling_success_stats,
@@ -82,4 +82,5 @@ JOBS = {
     "cloned_number_calls": occupancy.cloned_number_calls,
     "busy_call_causes": occupancy.busy_call_causes,
     "station_movements": occupancy.station_movements,
+    "subscriber_usage_statements": statements.subscriber_usage_statements,
 }

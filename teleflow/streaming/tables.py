@@ -18,6 +18,7 @@ from teleflow.operators.routing import is_success
 from teleflow.operators.words import running_word_counts, words_of
 from teleflow.plans.words import word_count_update_records
 from teleflow.sources.call_lines import parse_call_lines, parsed_calls, quarantined
+from teleflow.sources.queue import value_text
 from teleflow.sources.text_files import with_line_numbers
 from teleflow.streaming.jobs import BATCH, write_batch
 
@@ -105,3 +106,61 @@ def start_word_updates(lines: DataFrame, publish: Callable[[DataFrame, int], Non
 
     return (lines.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(update).trigger(availableNow=True).start())
+
+
+RECORD_ID = ["partition", "offset"]
+#: Orders a station's calls, whatever order they arrive in.
+PLACE = "struct<call_time: bigint, timestamp: timestamp_ntz, partition: int, offset: bigint>"
+STATUS_SCHEMA = f"sid string, calls bigint, last struct<place: {PLACE}, call_type: string>, last_success {PLACE}, calls_since_success bigint"
+
+
+def start_station_status(records: DataFrame, folder: str, checkpoint: str):
+    """Keep a table of each station's current state from queue records of call lines.
+
+    Below ``folder`` each micro-batch writes ``status`` (the whole table, see
+    :func:`station_status`), ``quarantine`` (records that do not parse, with
+    partition and offset), ``seen`` (the records taken, so that a redelivered
+    one does not count again) and ``open`` (the calls after each station's last
+    success, as a late success may come before some of them).
+    """
+    status, quarantine, seen, after = (os.path.join(folder, name) for name in ("status", "quarantine", "seen", "open"))
+
+    def previous(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+        if not batch_id:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(os.path.join(path, f"{BATCH}={batch_id - 1}"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = (batch.dropDuplicates(RECORD_ID).withColumn("value", value_text(False))
+               .join(before_batch(spark, seen, batch_id, "partition int, offset bigint"), RECORD_ID, "left_anti"))
+        parsed = parse_call_lines(new, keep=[*RECORD_ID, "timestamp"]).persist()
+        try:
+            write_batch(parsed.select(*RECORD_ID), seen, batch_id)
+            write_batch(quarantined(parsed, RECORD_ID), quarantine, batch_id)
+            calls = parsed_calls(parsed, keep=[*RECORD_ID, "timestamp"]).select(
+                "sid", "call_type", F.struct("call_time", "timestamp", *RECORD_ID).alias("place"))
+            found = calls.groupBy("sid").agg(
+                F.count(F.lit(1)).alias("calls"), F.max(F.struct("place", "call_type")).alias("last"),
+                F.max(F.when(is_success(), F.col("place"))).alias("last_success"))
+            known = previous(spark, status, batch_id, STATUS_SCHEMA).drop("calls_since_success")
+            merged = known.unionByName(found).groupBy("sid").agg(
+                F.sum("calls").alias("calls"), F.max("last").alias("last"), F.max("last_success").alias("last_success"))
+            waiting = previous(spark, after, batch_id, f"sid string, place {PLACE}").unionByName(calls.select("sid", "place"))
+            later = waiting.join(merged.select("sid", "last_success"), "sid").where("last_success is null or place > last_success")
+            write_batch(later.select("sid", "place"), after, batch_id)
+            since = (spark.read.schema(f"sid string, place {PLACE}").parquet(os.path.join(after, f"{BATCH}={batch_id}"))
+                     .groupBy("sid").agg(F.count(F.lit(1)).alias("calls_since_success")))
+            write_batch(merged.join(since, "sid", "left").fillna(0, ["calls_since_success"]), status, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return (records.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(update).trigger(availableNow=True).start())
+
+
+def station_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's number of calls, last call, last success and calls since then."""
+    return last_version(spark, os.path.join(folder, "status")).select(
+        "sid", "calls", F.col("last.place.call_time").alias("last_time"), F.col("last.call_type").alias("last_type"),
+        F.col("last_success.call_time").alias("last_success_time"), "calls_since_success")

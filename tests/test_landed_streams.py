@@ -3,6 +3,7 @@ sequential pass, however their input is cut into batches and restarts."""
 
 import os
 import random
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pytest
@@ -127,3 +128,27 @@ def test_database_table_is_read_by_many_tasks(spark, scratch):
         table = read_database_table(spark, url, "t", conditions, driver)
         assert table.rdd.getNumPartitions() == len(conditions) > 1
         assert_same_rows(table.collect(), rows)
+
+
+def test_station_status_does_not_depend_on_arrival(spark, scratch):
+    """Invented queue records in random order, some of them delivered twice."""
+    rnd = random.Random(5)
+    start = datetime(2024, 1, 1)
+    calls = [(rnd.choice("ab"), rnd.choice(["fail", "fail", "busy", "success"]) if i % 40 else "success", rnd.randrange(30),
+              start + timedelta(seconds=rnd.randrange(3)), i % 2, i) for i in range(60)]
+    calls += [("c", "busy", 5, start, 0, 100), ("c", "fail", 4, start, 0, 101)]
+    rows = [(None, f"{sid},x,y,{kind},{time},1".encode(), "t", part, offset, stamp, 0) for sid, kind, time, stamp, part, offset in calls]
+    rows += [(None, b"broken", "t", 0, 200, start, 0), (None, None, "t", 0, 201, start, 0)]
+    rnd.shuffle(rows)
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    for part in (rows[:20], rows[20:45], rows[45:] + rows[:30] + rows[:5]):
+        spark.createDataFrame(part, schemas.QUEUE_RECORDS).coalesce(1).write.mode("append").parquet(source)
+        run_to_end(tables.start_station_status(landed_files(spark, source, schemas.QUEUE_RECORDS), out, ckpt))
+    expected = []
+    for sid in "abc":
+        own = sorted(call[2:] + call[1:2] for call in calls if call[0] == sid)
+        good = [i for i, call in enumerate(own) if call[-1] == "success"]
+        expected.append((sid, len(own), own[-1][0], own[-1][-1], own[good[-1]][0] if good else None, len(own) - 1 - good[-1] if good else len(own)))
+    assert_same_rows(tables.station_status(spark, out).collect(), expected)
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert sorted(row.offset for row in quarantine.collect()) == [200, 201]
