@@ -133,7 +133,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for part in tx.slices(batch.column(1)):
                 owners, numbers, hashes, lengths, sizes, bands = line_marks(part, banded=True)
-                fuzzy = sizes >= MIN_WORDS
+                # Copies within a slice are in the same lists, so the first one stands for all.
+                fuzzy = np.zeros(len(hashes), dtype=bool)
+                fuzzy[np.unique(hashes, return_index=True)[1]] = True
+                fuzzy &= sizes >= MIN_WORDS
                 offsets = np.concatenate(([0], np.cumsum(fuzzy * BANDS))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(owners + part.first)), pa.array(numbers, pa.int32()),
