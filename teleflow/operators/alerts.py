@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teleflow.operators.chains import chain_alerts
-from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, running_aggregate, with_neighbors
+from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunking, running_aggregate, with_neighbors
 from teleflow.session import stored
 
 # The pandas functions below run on executors; shipping this module's code
@@ -101,17 +101,17 @@ def _numbered_fails(events: DataFrame, key: str, time_col: str, type_col: str, f
     """Failures with their burst number per key and what follows each one
     (columns key, t, seq, burst, has_next, next_t, next_is_fail, ...)."""
     keyed = events.filter(F.col(key).isNotNull())
-    width = chunk_width(keyed, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    width, tasks = chunking(keyed, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     rows = (keyed
             .select(F.col(key).alias("key"), F.col(time_col).alias("t"), F.col(order).alias("seq"),
                     F.col(type_col).eqNullSafe(F.lit(fail_value)).alias("is_fail"))
             .dropDuplicates(["key", "t", "seq"]))
     n = with_neighbors(rows, ["key"], ["t", "seq"], ["t", "is_fail"], previous=True,
-                       following=True, width=width)
+                       following=True, width=width, tasks=tasks)
     fails = n.filter(F.col("is_fail")).withColumn(
         "_start", (~F.col("has_prev") | ~F.col("prev_is_fail")
                    | (F.col("t") - F.col("prev_t") >= F.lit(gap_ms))).cast("int"))
-    return running_aggregate(fails, ["key"], ["t", "seq"], "_start", "sum", "burst", width=width)
+    return running_aggregate(fails, ["key"], ["t", "seq"], "_start", "sum", "burst", width=width, tasks=tasks)
 
 
 def failure_bursts(events: DataFrame, key: str, time_col: str, type_col: str,
@@ -215,10 +215,10 @@ def arrival_alerts(rows: DataFrame, delay_ms: int, rows_per_chunk: int | None =
     row, and none is left once ``now`` has moved on by ``delay_ms`` between two rows.
     """
     order = ["seq", "copy"]
-    width = chunk_width(rows, "seq", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
-    placed = with_neighbors(rows, ["key"], order, ["now", "is_fail"], previous=True, following=True, width=width)
+    width, tasks = chunking(rows, "seq", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    placed = with_neighbors(rows, ["key"], order, ["now", "is_fail"], previous=True, following=True, width=width, tasks=tasks)
     opens = ~F.col("has_prev") | ~F.col("prev_is_fail") | (F.col("now") - F.col("prev_now") >= delay_ms)
-    fails = running_aggregate(placed.where("is_fail").withColumn("_opens", opens.cast("int")), ["key"], order, "_opens", "sum", "run", width=width)
+    fails = running_aggregate(placed.where("is_fail").withColumn("_opens", opens.cast("int")), ["key"], order, "_opens", "sum", "run", width=width, tasks=tasks)
     walk = (fails.select("key", "run", "t", *order, "now", "has_next", F.coalesce("next_is_fail", F.lit(False)).alias("next_is_fail"),
                          F.coalesce("next_now", F.lit(0)).alias("next_now"))
             .repartition("key", "run").sortWithinPartitions("key", "run", *order))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, running_aggregate, with_neighbors
+from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunking, running_aggregate, with_neighbors
 
 
 def ends_of_runs(events: DataFrame, key: str, order: Sequence[str], in_run: Column, ends: Column, time_col: str,
@@ -20,10 +20,10 @@ def ends_of_runs(events: DataFrame, key: str, order: Sequence[str], in_run: Colu
     events of their key with ``in_run``. Adds ``run_length``, ``run_start`` (time
     of the run's first event) and ``last_times`` (``first`` and ``final`` time of
     its last ``last`` events). ``order`` must tell the rows of a key apart."""
-    width = chunk_width(events, order[0], rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
-    numbered = running_aggregate(events, [key], order, F.lit(1), "count", "_place", width=width)
+    width, tasks = chunking(events, order[0], rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    numbered = running_aggregate(events, [key], order, F.lit(1), "count", "_place", width=width, tasks=tasks)
     broken = F.when(~F.coalesce(in_run, F.lit(False)), F.col("_place"))
-    marked = running_aggregate(numbered, [key], order, broken, "max", "_broken_at", inclusive=False, width=width)
+    marked = running_aggregate(numbered, [key], order, broken, "max", "_broken_at", inclusive=False, width=width, tasks=tasks)
     length = F.col("_place") - 1 - F.coalesce("_broken_at", F.lit(0))
     found = marked.where(ends).withColumn("run_length", length).where(F.col("run_length") >= last)
     places = {"run_start": F.col("_place") - F.col("run_length"), "_first": F.col("_place") - last, "_final": F.col("_place") - 1}
@@ -41,14 +41,14 @@ def sessions(events: DataFrame, key: str, order: Sequence[str], in_run: Column,
     ``in_run`` (``marked``) and the longest unbroken run of them (``longest_run``).
     An event ``idle`` or more after the one before opens a session."""
     time_col = order[0]
-    width = chunk_width(events, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    width, tasks = chunking(events, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     flagged = events.withColumn("_marked", F.coalesce(in_run, F.lit(False)))
-    stepped = with_neighbors(flagged, [key], order, [time_col], width=width)
+    stepped = with_neighbors(flagged, [key], order, [time_col], width=width, tasks=tasks)
     opens = ~F.col("has_prev") | (F.col(time_col) - F.col(f"prev_{time_col}") >= idle)
     stepped = stepped.withColumn("_opens", opens.cast("bigint"))
-    counted = running_aggregate(stepped, [key], order, "_opens", "sum", "_session", width=width)
+    counted = running_aggregate(stepped, [key], order, "_opens", "sum", "_session", width=width, tasks=tasks)
     breaks = ((F.col("_opens") == 1) | ~F.col("_marked")).cast("bigint")
-    runs = (running_aggregate(counted, [key], order, breaks, "sum", "_run", width=width).groupBy(key, "_session", "_run")
+    runs = (running_aggregate(counted, [key], order, breaks, "sum", "_run", width=width, tasks=tasks).groupBy(key, "_session", "_run")
             .agg(F.min(time_col).alias("start"), F.max(time_col).alias("end"), F.count(F.lit(1)).alias("n"), F.count_if("_marked").alias("marked")))
     return runs.groupBy(key, "_session").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("n").alias("events"),

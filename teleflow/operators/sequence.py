@@ -36,14 +36,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_CHUNK = 500_000
+#: Rows of one task, on average, where chunks are put together. Sorted keys and
+#: orders compress so well that their shuffled size says little about their memory.
+ROWS_PER_TASK = 200_000
 CHUNK = "_chunk"
 KEY = "_key"
 
 
 def chunk_width(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                 keyed: bool = True) -> int:
+    """The width that :func:`chunking` gives."""
+    return chunking(df, column, rows_per_chunk, keyed)[0]
+
+
+def chunking(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+             keyed: bool = True) -> tuple[int, int]:
     """Width of ``column`` ranges that hold about ``rows_per_chunk`` rows where
-    the column is densest, and fewer elsewhere.
+    the column is densest, and fewer elsewhere; and the number of tasks that
+    the chunks are dealt to, which grows with the rows.
 
     Unkeyed computations get at least two chunks per core, because their only
     partitioning is the chunk. The width never exceeds the span of the column,
@@ -53,14 +63,15 @@ def chunk_width(df: DataFrame, column: str, rows_per_chunk: int = DEFAULT_ROWS_P
     stats = df.agg(F.percentile_approx(column, shares).alias("marks"), F.count(column).alias("n")).first()
     n = int(stats["n"])
     if n == 0:
-        return 1
+        return 1, 1
+    tasks = -(-n // ROWS_PER_TASK)
     if not keyed:
         cores = df.sparkSession.sparkContext.defaultParallelism
         rows_per_chunk = min(rows_per_chunk, max(1, -(-n // (2 * cores))))
     marks = [int(mark) for mark in stats["marks"]]
     steps = [after - before for before, after in zip(marks, marks[1:]) if after > before]
     width = -(-min(steps, default=1) * 100 * rows_per_chunk // n)
-    return max(1, min(width, marks[-1] - marks[0], 2 ** 63 - 1))
+    return max(1, min(width, marks[-1] - marks[0], 2 ** 63 - 1)), tasks
 
 
 def with_chunk(df: DataFrame, keys: Sequence[str], column: str, width: int) -> tuple[DataFrame, list[str]]:
@@ -76,10 +87,17 @@ def with_chunk(df: DataFrame, keys: Sequence[str], column: str, width: int) -> t
     return df.withColumns(added), list(added)
 
 
-def _resolve_width(df, keys, order, width, rows_per_chunk):
+def _resolve_width(df, keys, order, width, tasks, rows_per_chunk):
     if width is not None:
-        return width
-    return chunk_width(df, order[0], rows_per_chunk or DEFAULT_ROWS_PER_CHUNK, keyed=bool(keys))
+        return width, tasks
+    return chunking(df, order[0], rows_per_chunk or DEFAULT_ROWS_PER_CHUNK, keyed=bool(keys))
+
+
+def _with_chunks(rows: DataFrame, chunks: DataFrame, chunk_key: Sequence[str], tasks: int | None) -> DataFrame:
+    """``rows`` with the columns of their chunk, whole chunks dealt to ``tasks``
+    tasks, or as Spark sees fit if that is None."""
+    dealt = rows if tasks is None else rows.repartition(tasks, *chunk_key)
+    return dealt.join(chunks, chunk_key)
 
 
 _PART = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
@@ -88,7 +106,7 @@ _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str], value,
                       how: str, out: str, inclusive: bool = True, width: int | None = None,
-                      rows_per_chunk: int | None = None) -> DataFrame:
+                      tasks: int | None = None, rows_per_chunk: int | None = None) -> DataFrame:
     """Add ``out``: the ``how`` (sum, count, max or min) of ``value`` over the
     key's rows up to this one in ``order`` (this row included when
     ``inclusive``). Sums and counts start at 0; max and min are null until a
@@ -96,7 +114,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     so they should be identical copies or the order should be unique. Rows
     with null keys are kept and count as one key.
     """
-    width = _resolve_width(df, keys, order, width, rows_per_chunk)
+    width, tasks = _resolve_width(df, keys, order, width, tasks, rows_per_chunk)
     v = F.col(value) if isinstance(value, str) else value
     part, merge = _PART[how], _MERGE[how]
     d, chunk_key = with_chunk(df, keys, order[0], width)
@@ -112,19 +130,19 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         total = F.greatest(F.col("_before"), within)
     else:
         total = F.least(F.col("_before"), within)
-    return d.join(prefix, chunk_key).withColumn(out, total).drop(*chunk_key, "_before")
+    return _with_chunks(d, prefix, chunk_key, tasks).withColumn(out, total).drop(*chunk_key, "_before")
 
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str], previous: bool = True, following: bool = False,
                    first: bool = False, width: int | None = None,
-                   rows_per_chunk: int | None = None) -> DataFrame:
+                   tasks: int | None = None, rows_per_chunk: int | None = None) -> DataFrame:
     """Add, per key in ``order``, the values of ``columns`` on the previous row
     (``prev_<c>``) and/or the next row (``next_<c>``), plus flags
     ``has_prev`` / ``has_next``; with ``first``, the key's first row values
     (``first_<c>``) and ``is_first`` for that row. Rows with null keys are kept and count as one key.
     """
-    width = _resolve_width(df, keys, order, width, rows_per_chunk)
+    width, tasks = _resolve_width(df, keys, order, width, tasks, rows_per_chunk)
     d, chunk_key = with_chunk(df, keys, order[0], width)
     edges = d.groupBy(*chunk_key).agg(*_edge_aggregates(d, order, columns))
     wk = Window.partitionBy(*chunk_key[:-1]).orderBy(CHUNK)
@@ -137,7 +155,7 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         sel.append(F.first("_head").over(
             wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_key_head"))
     edges = edges.select(*sel)
-    j = d.join(edges, chunk_key)
+    j = _with_chunks(d, edges, chunk_key, tasks)
     w = Window.partitionBy(*chunk_key).orderBy(*order)
     is_chunk_head = F.row_number().over(w) == 1
     is_chunk_tail = F.lead(F.lit(1)).over(w).isNull()

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from teleflow.operators import sequence
 from teleflow.operators.sequence import chunk_width, running_aggregate, with_neighbors
 from tests.compare import assert_same_rows
 
@@ -105,3 +106,11 @@ def test_far_off_values_do_not_widen_chunks(spark):
     sizes = [row["count"] for row in times.groupBy(F.floor(F.col("t") / width)).count().collect()]
     assert max(sizes) <= 400
     assert len(sizes) <= 200
+
+
+def test_tasks_grow_with_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 200)
+    rows = spark.range(8000).selectExpr("id as seq", "id % 2 as k")
+    totals = running_aggregate(rows, ["k"], ["seq"], F.lit(1), "count", "n", rows_per_chunk=100)
+    tasks = [row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 8000 and len(tasks) > 20 and max(tasks) <= 1000
