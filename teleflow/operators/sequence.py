@@ -95,9 +95,10 @@ def _resolve_width(df, keys, order, width, tasks, rows_per_chunk):
 
 def _with_chunks(rows: DataFrame, chunks: DataFrame, chunk_key: Sequence[str], tasks: int | None) -> DataFrame:
     """``rows`` with the columns of their chunk, whole chunks dealt to ``tasks``
-    tasks, or as Spark sees fit if that is None."""
+    tasks, or as Spark sees fit if that is None. Every row has a chunk; the left
+    join only sees to it that Spark never broadcasts the rows."""
     dealt = rows if tasks is None else rows.repartition(tasks, *chunk_key)
-    return dealt.join(chunks, chunk_key)
+    return dealt.join(chunks, chunk_key, "left")
 
 
 _PART = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}

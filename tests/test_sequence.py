@@ -114,3 +114,9 @@ def test_tasks_grow_with_rows(spark, monkeypatch):
     totals = running_aggregate(rows, ["k"], ["seq"], F.lit(1), "count", "n", rows_per_chunk=100)
     tasks = [row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 8000 and len(tasks) > 20 and max(tasks) <= 1000
+
+
+def test_rows_are_never_broadcast(spark):
+    rows = spark.range(100).selectExpr("id as seq", "id % 2 as k")
+    totals = running_aggregate(rows, ["k"], ["seq"], F.lit(1), "count", "n")
+    assert "Join LeftOuter" in totals._jdf.queryExecution().optimizedPlan().toString()
