@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from teleflow.operators.sequence import running_aggregate
+from teleflow.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunking, running_aggregate
 
 HOUR_MS = 3_600_000
 
@@ -51,12 +51,29 @@ def hourly_load(spans: DataFrame, keys: Sequence[str], start: str = "start", end
 def open_elsewhere(points: DataFrame, spans: DataFrame, key: str, place: str, time_col: str, start: str = "start",
                    end: str = "end", rows_per_chunk: int | None = None) -> DataFrame:
     """``points`` with ``open_elsewhere``: the spans of the same ``key`` that are
-    open at the point's time at another ``place``. A point's time must be the
-    start of a span at its place, of any length."""
-    here = open_counts(spans, [key, place], start, end, rows_per_chunk).withColumnRenamed("open", "_here")
-    every = open_counts(spans, [key], start, end, rows_per_chunk).withColumnRenamed("open", "_all")
-    joined = points.withColumn("t", F.col(time_col)).join(here, [key, place, "t"]).join(every, [key, "t"])
-    return joined.withColumn("open_elsewhere", F.col("_all") - F.col("_here")).drop("t", "_here", "_all")
+    open at the point's time at another ``place``. Points without a key, place or
+    time are left out."""
+    edges = F.array(F.struct(F.col(start).alias("t"), F.lit(1).alias("change")), F.struct(F.col(end).alias("t"), F.lit(-1).alias("change")))
+    asked = points.dropna(subset=[key, place, time_col]).select(
+        F.col(key).alias("_key"), F.col(place).alias("_place"), F.col(time_col).alias("t"), F.lit(0).alias("change"), F.struct(*points.columns).alias("_point"))
+    moments = (spans.where(F.col(end) > F.col(start)).select(F.col(key).alias("_key"), F.col(place).alias("_place"), F.explode(edges).alias("edge"))
+               .select("_key", "_place", "edge.*").unionByName(asked, allowMissingColumns=True))
+    width, tasks = chunking(moments, "t", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    rows = moments.select("*", F.floor(F.col("t") / width).alias("_chunk"), F.col("change").alias("here"), F.col("change").alias("all"))
+    # Spans still open when a chunk begins are put in front of it, where its time is null.
+    changes = rows.groupBy("_key", "_place", "_chunk").agg(F.sum("change").alias("change"))
+
+    def carried(groups: Sequence[str], name: str) -> DataFrame:
+        before = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        return (changes.groupBy(*groups, "_chunk").agg(F.sum("change").alias("change"))
+                .select(*groups, "_chunk", F.sum("change").over(before).alias(name)).where(F.col(name) != 0))
+
+    for groups, name in ((["_key", "_place"], "here"), (["_key"], "all")):
+        rows = rows.unionByName(carried(groups, name), allowMissingColumns=True)
+    chunk = ["_key", "_chunk"]
+    until = [Window.partitionBy(*groups).orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow) for groups in (chunk, [*chunk, "_place"])]
+    counted = rows.repartition(tasks, *chunk).withColumn("_open", F.sum("all").over(until[0])).withColumn("_here", F.sum("here").over(until[1]))
+    return counted.where("_point is not null").select("_point.*", (F.coalesce("_open", F.lit(0)) - F.coalesce("_here", F.lit(0))).alias("open_elsewhere"))
 
 
 def last_to_end(points: DataFrame, spans: DataFrame, key: str, time_col: str, start: str = "start", end: str = "end",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from teleflow.operators.overlaps import hourly_load, last_to_end, open_elsewhere
 from teleflow.operators.routing import successes, type_is
 from teleflow.operators.sequence import with_neighbors
+from teleflow.session import stored
 from teleflow.sources.tables import read_table
 
 DAY_SECONDS = 86_400
@@ -36,7 +37,8 @@ def station_traffic_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def cloned_number_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Successful calls that start while their caller is in a call at another
     station, with the number of such calls: a sign of a cloned number."""
-    calls = with_span(successes(distinct_calls(spark, folder)).select("seq", "call_out", "sid", "call_time", "duration"))
+    answered = successes(read_table(spark, folder, "call_records")).select("seq", "call_out", "sid", "call_time", "duration")
+    calls = with_span(stored(answered.dropDuplicates(["seq"]), "answered-calls"))
     found = open_elsewhere(calls, calls, "call_out", "sid", "call_time")
     return found.where("open_elsewhere > 0").select("seq", "call_out", "sid", "call_time", "open_elsewhere")
 

@@ -53,6 +53,13 @@ def test_open_elsewhere(spark):
         (seq, sum(k == other and place != there and a <= start < b for _, other, there, a, b in rows)) for seq, k, place, start, _ in rows])
 
 
+def test_open_elsewhere_between_starts(spark):
+    frame = spark.createDataFrame([(1, "a", "x", 0, 100), (2, "a", "y", 10, 90), (3, "a", "y", 20, 20)], SPANS)
+    points = spark.createDataFrame([(7, "a", "x", 50), (8, "a", "z", 50), (9, "a", "y", 100)], "seq long, k string, place string, start long")
+    found = open_elsewhere(points, frame, "k", "place", "start", rows_per_chunk=1)
+    assert_same_rows(found.select("seq", "open_elsewhere").collect(), [(7, 1), (8, 2), (9, 0)])
+
+
 def test_last_to_end(spark):
     rows = spans()
     frame = spark.createDataFrame(rows, SPANS)
