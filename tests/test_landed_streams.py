@@ -152,3 +152,15 @@ def test_station_status_does_not_depend_on_arrival(spark, scratch):
     assert_same_rows(tables.station_status(spark, out).collect(), expected)
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert sorted(row.offset for row in quarantine.collect()) == [200, 201]
+
+
+def test_caller_intervals_go_on_after_restarts(spark, scratch):
+    # Invented calls; the first one of "b" arrives three times, once after a restart.
+    calls = [(1, "a", 100), (2, "b", 50), (2, "b", 50), (2, "b", 50), (3, "a", 90), (4, "c", 7), (5, "b", 80)]
+    rows = [(seq, "s", caller, "x", "success", time, 1) for seq, caller, time in calls]
+    source, out, state, ckpt = (os.path.join(scratch, name) for name in ("in", "out", "state", "ckpt"))
+    for part in (rows[:3], rows[3:5], rows[5:]):
+        spark.createDataFrame(part, schemas.CALL_RECORDS).write.mode("append").parquet(source)
+        run_to_end(enrich.start_caller_intervals(landed_files(spark, source, schemas.CALL_RECORDS), out, state, ckpt))
+    assert_same_rows(spark.read.parquet(out).select("call_out", "seq", "call_time", "interval_ms").collect(), [
+        ("b", 2, 50, 0), ("b", 2, 50, 0), ("a", 3, 90, -10), ("b", 5, 80, 30)])
