@@ -215,10 +215,13 @@ def arrival_alerts(rows: DataFrame, delay_ms: int, rows_per_chunk: int | None =
     row, and none is left once ``now`` has moved on by ``delay_ms`` between two rows.
     """
     order = ["seq", "copy"]
+    # Each chunked step reads its rows twice, which would repeat all steps before it.
+    rows = stored(rows, "arrivals")
     width, tasks = chunking(rows, "seq", rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     placed = with_neighbors(rows, ["key"], order, ["now", "is_fail"], previous=True, following=True, width=width, tasks=tasks)
     opens = ~F.col("has_prev") | ~F.col("prev_is_fail") | (F.col("now") - F.col("prev_now") >= delay_ms)
-    fails = running_aggregate(placed.where("is_fail").withColumn("_opens", opens.cast("int")), ["key"], order, "_opens", "sum", "run", width=width, tasks=tasks)
+    opened = stored(placed.where("is_fail").withColumn("_opens", opens.cast("int")), "arrived-failures")
+    fails = running_aggregate(opened, ["key"], order, "_opens", "sum", "run", width=width, tasks=tasks)
     walk = (fails.select("key", "run", "t", *order, "now", "has_next", F.coalesce("next_is_fail", F.lit(False)).alias("next_is_fail"),
                          F.coalesce("next_now", F.lit(0)).alias("next_now"))
             .repartition("key", "run").sortWithinPartitions("key", "run", *order))
