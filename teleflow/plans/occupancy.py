@@ -20,6 +20,12 @@ def distinct_calls(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "call_records").dropDuplicates(["seq"])
 
 
+def answered_calls(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``seq`` and ``columns`` of every successful call once, stored for several uses."""
+    answered = successes(read_table(spark, folder, "call_records")).select("seq", *columns)
+    return stored(answered.dropDuplicates(["seq"]), "answered-calls")
+
+
 def with_span(calls: DataFrame) -> DataFrame:
     """Calls with ``start`` and ``end``; one without a duration ends at once."""
     return calls.withColumns({"start": F.col("call_time"), "end": F.col("call_time") + F.coalesce("duration", F.lit(0)) * 1000})
@@ -29,7 +35,7 @@ def station_traffic_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and UTC hour: milliseconds in successful calls, the most calls
     in progress at once and when that was first reached. Calls longer than a day
     are left out as broken records."""
-    calls = successes(distinct_calls(spark, folder)).where(F.col("duration").between(1, DAY_SECONDS))
+    calls = answered_calls(spark, folder, "sid", "call_time", "duration").where(F.col("duration").between(1, DAY_SECONDS))
     load = hourly_load(with_span(calls), ["sid"])
     return load.select("sid", "hour_start", "busy_ms", F.col("peak").alias("peak_calls"), "peak_time")
 
@@ -37,8 +43,7 @@ def station_traffic_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def cloned_number_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Successful calls that start while their caller is in a call at another
     station, with the number of such calls: a sign of a cloned number."""
-    answered = successes(read_table(spark, folder, "call_records")).select("seq", "call_out", "sid", "call_time", "duration")
-    calls = with_span(stored(answered.dropDuplicates(["seq"]), "answered-calls"))
+    calls = with_span(answered_calls(spark, folder, "call_out", "sid", "call_time", "duration"))
     found = open_elsewhere(calls, calls, "call_out", "sid", "call_time")
     return found.where("open_elsewhere > 0").select("seq", "call_out", "sid", "call_time", "open_elsewhere")
 

@@ -10,6 +10,8 @@ from teleflow.operators.alerts import failure_alerts, failure_bursts
 from teleflow.operators.overlaps import hourly_load, last_to_end, open_elsewhere
 from teleflow.operators.runs import ends_of_runs, sessions
 from teleflow.plans.arrival import DURATION_ADDITIONS_SQL
+from teleflow.plans.occupancy import answered_calls
+from teleflow.schemas import CALL_RECORDS
 from tests.compare import assert_same_rows
 
 HOUR = 3_600_000
@@ -99,3 +101,9 @@ def test_alerts_of_few_rows(spark, times):
     found = failure_alerts(calls, "call_in", "call_time", "call_type")
     assert_same_rows(found.select("call_in", "alert_time", "fail_time").collect(), [("b", t + 5000, t) for t in times])
     assert failure_bursts(calls, "call_in", "call_time", "call_type").count() == len(times)
+
+
+def test_answered_calls_are_narrow_and_counted_once(spark, scratch):
+    rows = [(1, "s", "a", "b", "success", 5, 9), (1, "s", "a", "b", "success", 5, 9), (2, "s", "a", "b", "fail", 6, 0)]
+    spark.createDataFrame(rows, CALL_RECORDS).write.parquet(f"{scratch}/call_records.parquet")
+    assert [tuple(row) for row in answered_calls(spark, scratch, "sid", "duration").collect()] == [(1, "s", 9)]
