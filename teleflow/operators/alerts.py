@@ -97,21 +97,23 @@ def _alerts_frame(keys, alerts, fails) -> pd.DataFrame:
 
 
 def _numbered_fails(events: DataFrame, key: str, time_col: str, type_col: str, fail_value: str,
-                    gap_ms: int, order: str, rows_per_chunk: int | None) -> DataFrame:
+                    gap_ms: int, order: str, rows_per_chunk: int | None, rising: bool = False) -> DataFrame:
     """Failures with their burst number per key and what follows each one
     (columns key, t, seq, burst, has_next, next_t, next_is_fail, ...)."""
     keyed = events.filter(F.col(key).isNotNull())
-    width, tasks = chunking(keyed, time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
+    # Rows are cut into chunks by the first column, so many rows of one time need the other one there.
+    placed = ["seq", "t"] if rising else ["t", "seq"]
+    width, tasks = chunking(keyed, order if rising else time_col, rows_per_chunk or DEFAULT_ROWS_PER_CHUNK)
     rows = (keyed
             .select(F.col(key).alias("key"), F.col(time_col).alias("t"), F.col(order).alias("seq"),
                     F.col(type_col).eqNullSafe(F.lit(fail_value)).alias("is_fail"))
             .dropDuplicates(["key", "t", "seq"]))
-    n = with_neighbors(rows, ["key"], ["t", "seq"], ["t", "is_fail"], previous=True,
+    n = with_neighbors(rows, ["key"], placed, ["t", "is_fail"], previous=True,
                        following=True, width=width, tasks=tasks)
     fails = n.filter(F.col("is_fail")).withColumn(
         "_start", (~F.col("has_prev") | ~F.col("prev_is_fail")
                    | (F.col("t") - F.col("prev_t") >= F.lit(gap_ms))).cast("int"))
-    return running_aggregate(fails, ["key"], ["t", "seq"], "_start", "sum", "burst", width=width, tasks=tasks)
+    return running_aggregate(fails, ["key"], placed, "_start", "sum", "burst", width=width, tasks=tasks)
 
 
 def failure_bursts(events: DataFrame, key: str, time_col: str, type_col: str,
@@ -127,13 +129,14 @@ def failure_bursts(events: DataFrame, key: str, time_col: str, type_col: str,
 
 def failure_alerts(events: DataFrame, key: str, time_col: str, type_col: str,
                    fail_value: str = "fail", delay_ms: int = 5000, order: str = "seq",
-                   rows_per_chunk: int | None = None, force_chains: bool = False) -> DataFrame:
+                   rows_per_chunk: int | None = None, force_chains: bool = False, rising: bool = False) -> DataFrame:
     """One row per fired alert: ``key``, ``alert_time`` (due time) and
     ``fail_time`` (the failure that armed it). Rows with a null key are
     ignored. Long bursts with more rows than one chunk are resolved in parallel
     by :func:`teleflow.operators.chains.chain_alerts` (``force_chains`` sends
-    every burst there, for testing)."""
-    fails = _numbered_fails(events, key, time_col, type_col, fail_value, delay_ms, order, rows_per_chunk)
+    every burst there, for testing). ``rising`` says that times never fall from
+    one row to the next in ``order``; rows of one time are then shared out too."""
+    fails = _numbered_fails(events, key, time_col, type_col, fail_value, delay_ms, order, rows_per_chunk, rising)
     fails = stored(fails.select("key", "burst", "t", "seq", "has_next",
                                 F.coalesce("next_is_fail", F.lit(False)).alias("next_is_fail"), "next_t"), "failures")
     ends = ~F.col("has_next") | ~F.col("next_is_fail") | (F.col("next_t") - F.col("t") >= delay_ms)

@@ -75,4 +75,4 @@ def processing_time_failure_alerts(spark: SparkSession, folder: str, delay_ms: i
     call, cancelled by any other call type arriving first. Rows are taken in
     arrival order (``seq``) at their processing time."""
     calls = with_processing_time(read_table(spark, folder, "call_records"))
-    return failure_alerts(calls, "call_in", PROC_MS, "call_type", "fail", delay_ms)
+    return failure_alerts(calls, "call_in", PROC_MS, "call_type", "fail", delay_ms, rising=True)

@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from teleflow.operators.alerts import failure_alerts, failure_bursts
+from teleflow.operators import sequence
+from teleflow.operators.alerts import _numbered_fails, failure_alerts, failure_bursts
 from teleflow.operators.overlaps import hourly_load, last_to_end, open_elsewhere
 from teleflow.operators.runs import ends_of_runs, sessions
 from teleflow.plans.arrival import DURATION_ADDITIONS_SQL
@@ -103,6 +104,18 @@ def test_alerts_of_few_rows(spark, times):
     assert failure_bursts(calls, "call_in", "call_time", "call_type").count() == len(times)
 
 
+def test_calls_of_one_time_are_shared_out(spark, monkeypatch):
+    # Invented calls of two callees that all arrive at once; every 50th one of "b" succeeds, as does the last of "c".
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 100)
+    rows = [(i, "b", "success" if i % 50 == 0 else "fail", 7) for i in range(990)] + [(None, "b", "fail", 7), (3, "c", "fail", 7), (4, "c", "success", 7)]
+    calls = spark.createDataFrame(rows + rows[:20], "seq bigint, call_in string, call_type string, t bigint")
+    fails = _numbered_fails(calls, "call_in", "t", "call_type", "fail", 5000, "seq", 100, rising=True).where("key = 'b'")
+    assert fails.select(F.spark_partition_id()).distinct().count() > 1
+    found = [failure_alerts(calls, "call_in", "t", "call_type", rows_per_chunk=100, rising=rising).collect() for rising in (True, False)]
+    assert_same_rows(found[0], found[1])
+    assert_same_rows(found[0], [("b", 5007, 7)])
+
+
 def test_answered_calls_are_narrow_and_counted_once(spark, scratch):
     rows = [(1, "s", "a", "b", "success", 5, 9), (1, "s", "a", "b", "success", 5, 9), (2, "s", "a", "b", "fail", 6, 0)]
     spark.createDataFrame(rows, CALL_RECORDS).write.parquet(f"{scratch}/call_records.parquet")
