@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,31 @@ def test_edited_lines_meet(spark):
     assert 0.98 * near <= removed <= near
 
 
+def test_lines_with_one_word_in_common_do_not_meet():
+    """However rare the word and however many the lines, or the work grows with their square."""
+    texts = [" ".join(["extraordinarily", *prose(seed, 5)]) for seed in range(300)]
+    part, = lines.tx.slices(pa.array(texts))
+    entries, nodes, _ = lines.line_entries(part)
+    assert len(set(nodes.tolist())) == 300
+    assert len(entries) - len(np.unique(entries)) < 300
+
+
+def test_edit_distance_equals_the_plain_one():
+    def plain(one, other):
+        row = list(range(len(other) + 1))
+        for i, a in enumerate(one, 1):
+            before, row[0] = row[0], i
+            for j, b in enumerate(other, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+        return row[-1]
+
+    letters = random.Random(5)
+    for _ in range(2000):
+        one, other = ["".join(letters.choices("abé中", k=letters.randint(0, 12))) for _ in range(2)]
+        distance = plain(one, other)
+        assert [lines.within_distance(one, other, most) for most in range(13)] == [most >= distance for most in range(13)]
+
+
 def test_near_documents_match_all_pairs(spark):
     texts = []
     for seed in range(30):
