@@ -130,11 +130,11 @@ def test_edited_lines_meet(spark):
 
 def test_lines_with_one_word_in_common_do_not_meet():
     """However rare the word and however many the lines, or the work grows with their square."""
-    texts = [" ".join(["extraordinarily", *prose(seed, 5)]) for seed in range(300)]
+    texts = [" ".join(["extraordinarily", *[WORDS[line] + end for end in WORDS[:5]]]) for line in range(300)]
     part, = lines.tx.slices(pa.array(texts))
     entries, nodes, _ = lines.line_entries(part)
     assert len(set(nodes.tolist())) == 300
-    assert len(entries) - len(np.unique(entries)) < 300
+    assert len(np.unique(entries)) == len(entries)
 
 
 def test_edit_distance_equals_the_plain_one():
