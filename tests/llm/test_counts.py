@@ -3,12 +3,13 @@ of the same rules, on made-up texts with repeated rows and odd characters."""
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from teleflow.llm import packing, quality, token_counts, urls
+from teleflow.llm import bloom, packing, quality, token_counts, urls
 from tests.llm.test_corpus import documents, prose, tokenizer
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -58,6 +59,21 @@ def test_packed_pieces_hold_every_token(spark):
     assert max(sequences.values()) <= 4096
 
 
+def most_memory(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_filters_are_fetched_without_row_objects(spark):
+    hashes = spark.range(300_000).select(F.xxhash64("id").alias("hash"))
+    made, memory = most_memory(lambda: bloom.build_filter(hashes))
+    assert made.has(hashes.limit(1000).toArrow().column("hash").to_numpy().view(np.uint64)).all()
+    assert memory < 4 * made.blocks.nbytes
+
+
 def plain_quality(text):
     text = text or ""
     words, lines = re.findall(SPACE, text), [line for line in text.split("\n") if re.search(SPACE, line)]
