@@ -7,9 +7,10 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from teleflow.llm import bloom, packing, quality, token_counts, urls
+from teleflow.llm import bloom, packing, quality, token_counts, urls, words
 from tests.llm.test_corpus import documents, prose, tokenizer
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -67,6 +68,20 @@ def most_memory(work):
         tracemalloc.stop()
 
 
+def test_counting_words_takes_little_memory():
+    rnd = np.random.default_rng(4)
+    texts = [" ".join(map(str, rnd.integers(0, 50_000, 20_000).tolist())) for _ in range(160)]
+    batch = pa.RecordBatch.from_pydict({"text": [None, "", *texts]})
+    found, memory = most_memory(lambda: list(words.count_words([batch])))
+    counts = Counter()
+    for part in found:
+        names = part.column("word").to_pylist()
+        assert len(set(names)) == len(names) == len(set(part.column("hash").to_pylist()))
+        counts.update(dict(zip(names, part.column("n").to_pylist())))
+    assert counts == Counter(word for text in texts for word in text.split())
+    assert memory < 4 * batch.nbytes
+
+
 def test_filters_are_fetched_without_row_objects(spark):
     hashes = spark.range(300_000).select(F.xxhash64("id").alias("hash"))
     made, memory = most_memory(lambda: bloom.build_filter(hashes))
